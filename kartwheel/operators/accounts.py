@@ -198,3 +198,42 @@ def orders_without_account(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     return (orders.withColumn("_key", lower_key("email"))
             .join(keys, "_key", "left_anti")
             .select("id", "email", "status", "price"))
+
+
+def register_accounts(verdicts: DataFrame, accounts: DataFrame,
+                      roles: DataFrame) -> dict[str, DataFrame]:
+    """New ``accounts`` and ``account_roles`` rows for accepted registrations, plus the outcome.
+
+    Ids continue after the largest stored ids in ``seq`` order, so a rerun
+    assigns the same ids. The outcome never carries the password.
+    """
+    from kartwheel.functions.ordering import with_global_index
+
+    next_account = accounts.agg(F.max("id")).scalar()
+    next_role = roles.agg(F.max("id")).scalar()
+    accepted = verdicts.where(F.col("accepted")).select(
+        "seq", "forename", "surname", "email", "password", "role")
+    numbered = with_global_index(accepted, [F.col("seq")], "account_id",
+                                 start=F.coalesce(next_account, F.lit(0)) + 1)
+    numbered = with_global_index(numbered, [F.col("seq")], "role_row_id",
+                                 start=F.coalesce(next_role, F.lit(0)) + 1)
+    role_ids = F.create_map(*[F.lit(x) for kv in ROLE_IDS.items() for x in kv])
+    return {
+        "outcome": numbered.select("seq", "account_id", "email", "role"),
+        "accounts": numbered.select(F.col("account_id").alias("id"), "forename", "surname",
+                                    "email", "password"),
+        "account_roles": numbered.select(F.col("role_row_id").alias("id"),
+                                         F.col("account_id").alias("user_id"),
+                                         role_ids[F.col("role")].cast("long").alias("role_id")),
+    }
+
+
+def erase_accounts(outcomes: DataFrame, accounts: DataFrame,
+                   roles: DataFrame) -> dict[str, DataFrame]:
+    """Account tables without the deleted accounts and their role links."""
+    gone = outcomes.where(F.col("ok")).select(F.col("account_id").alias("id"))
+    return {
+        "accounts": accounts.join(gone, "id", "left_anti"),
+        "account_roles": roles.join(gone.withColumnRenamed("id", "user_id"), "user_id",
+                                    "left_anti"),
+    }

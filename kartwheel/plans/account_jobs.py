@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kartwheel.operators import accounts as acc
+from kartwheel.session import fresh_work_dir
+from kartwheel.sources import sinks
 from kartwheel.sources.tables import Accounts, read_log, read_table
 
 # E-mail syntax of the service as a DuckDB regular expression (RE2 syntax).
@@ -142,9 +144,8 @@ def registration_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def account_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome of each logged delete request."""
-    a = Accounts.load(spark, tables_dir)
-    return acc.account_erasure(read_log(spark, tables_dir, "auth_requests"), a.accounts)
+    """Apply each logged delete request; one outcome row per request."""
+    return apply_account_erasure(spark, tables_dir, fresh_work_dir(spark, "account-erasure"))
 
 
 def access_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,3 +168,44 @@ def orders_without_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose e-mail belongs to no stored account."""
     return acc.orders_without_account(read_table(spark, tables_dir, "shop_orders"),
                                       read_table(spark, tables_dir, "accounts"))
+
+
+def apply_account_registration(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Register accepted sign-ups; writes the added and full account tables below ``out_dir``.
+
+    A committed ``out_dir`` is reused, so a restarted run registers nobody twice.
+    """
+    if not sinks.is_committed(spark, out_dir):
+        a = Accounts.load(spark, tables_dir)
+        verdicts = acc.registration_verdicts(read_log(spark, tables_dir, "auth_requests"),
+                                             a.accounts)
+        added = acc.register_accounts(verdicts, a.accounts, a.roles)
+        sinks.write_tables(spark, {
+            "outcome": added["outcome"],
+            "accounts_added": added["accounts"],
+            "account_roles_added": added["account_roles"],
+            "accounts": a.accounts.unionByName(added["accounts"]),
+            "account_roles": a.roles.unionByName(added["account_roles"]),
+        }, out_dir)
+    return sinks.read_output(spark, out_dir, "outcome")
+
+
+def account_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register all accepted sign-ups; one row per new account."""
+    return apply_account_registration(spark, tables_dir,
+                                      fresh_work_dir(spark, "account-registration"))
+
+
+def apply_account_erasure(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Apply delete requests; writes the remaining account tables below ``out_dir``.
+
+    A committed ``out_dir`` is reused, so a restarted run deletes nothing twice.
+    """
+    if not sinks.is_committed(spark, out_dir):
+        a = Accounts.load(spark, tables_dir)
+        outcomes = acc.account_erasure(read_log(spark, tables_dir, "auth_requests"), a.accounts)
+        sinks.write_tables(spark, {"outcome": outcomes}, out_dir + "/stage")
+        written = sinks.read_output(spark, out_dir + "/stage", "outcome")
+        remaining = acc.erase_accounts(written, a.accounts, a.roles)
+        sinks.write_tables(spark, {"outcome": written, **remaining}, out_dir)
+    return sinks.read_output(spark, out_dir, "outcome")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kartwheel.operators import statistics as stats
+from kartwheel.session import fresh_work_dir
+from kartwheel.sources import sinks
 from kartwheel.sources.tables import Shop
 
 # Units delivered and outstanding per product name, in the original job's
@@ -99,3 +102,57 @@ def category_statistics_from_orders(spark: SparkSession, tables_dir: str) -> Dat
     shop = Shop.load(spark, tables_dir)
     return stats.category_statistics_from_orders(shop.category, shop.product_category,
                                                  shop.product, shop.lines, shop.orders)
+
+
+def statistics_documents(shop: Shop) -> DataFrame:
+    """``report, entries, document`` for both reports over one snapshot of ``shop``.
+
+    Product entries are ``{name, sold, waiting}`` objects in no particular
+    order; category entries are names in rank order.
+    """
+    products = stats.product_statistics(shop.product, shop.lines, shop.orders)
+    categories = stats.category_statistics(shop.product, shop.product_category, shop.category)
+    product_doc = sinks.json_document(
+        products, "statistics", F.struct("name", "sold", "waiting"))
+    category_doc = sinks.json_document(
+        categories.withColumnRenamed("rank", "_order"), "statistics", F.col("name"))
+    return (product_doc.select(F.lit("product_statistics").alias("report"), "entries", "document")
+            .unionByName(category_doc.select(F.lit("category_statistics").alias("report"),
+                                             "entries", "document")))
+
+
+def export_statistics(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write both statistics documents below ``out_dir`` and return them.
+
+    The documents are written to a staging folder first; the commit marker is
+    written only after both are complete, so a reader never sees half an
+    export, and a committed folder is reused as it is.
+    """
+    if not sinks.is_committed(spark, out_dir):
+        docs = statistics_documents(Shop.load(spark, tables_dir))
+        staged = f"{out_dir}/staging"
+        sinks.write_tables(spark, {"documents": docs}, staged)
+        written = sinks.read_output(spark, staged, "documents")
+        for report in ("product_statistics", "category_statistics"):
+            (written.where(F.col("report") == report).select("document")
+             .write.mode("overwrite").text(f"{out_dir}/{report}.json"))
+        sinks.write_tables(spark, {"documents": written}, out_dir)
+    return sinks.read_output(spark, out_dir, "documents")
+
+
+def publish_statistics(spark: SparkSession, tables_dir: str, export_root: str,
+                       run_name: str) -> DataFrame:
+    """Export below ``export_root/run_name`` and then point ``export_root/LATEST`` at it.
+
+    The pointer moves only after both documents of the run are committed, so
+    the previous export stays current until the new one is whole.
+    """
+    docs = export_statistics(spark, tables_dir, f"{export_root}/{run_name}")
+    spark.createDataFrame([(run_name,)], "run string").write.mode("overwrite") \
+        .text(f"{export_root}/LATEST")
+    return docs
+
+
+def statistics_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both owner reports as JSON documents, written to a fresh export folder."""
+    return export_statistics(spark, tables_dir, fresh_work_dir(spark, "statistics-export"))
