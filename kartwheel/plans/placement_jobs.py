@@ -46,8 +46,9 @@ def apply_order_placement(spark: SparkSession, tables_dir: str, out_dir: str) ->
     if not sinks.is_committed(spark, out_dir):
         shop = Shop.load(spark, tables_dir)
         requests = read_log(spark, tables_dir, "order_requests")
-        verdicts = ops.order_request_verdicts(requests, shop.product)
-        lines = ops.accepted_lines(requests, shop.product)
+        judged = ops.judge_order_requests(requests, shop.product, materialise=True)
+        verdicts = judged[0]
+        lines = ops.accepted_lines(requests, shop.product, judged).checkpoint()
         placed = ops.place_orders(verdicts, lines, shop.orders, shop.lines)
         sinks.write_tables(spark, {
             "outcome": placed["outcome"],

@@ -20,8 +20,14 @@ def data_root() -> str:
     return root
 
 
+REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package for pandas functions; make it importable there.
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        p for p in (REPO_ROOT, os.environ.get("PYTHONPATH", "")) if p)
     scratch = tempfile.mkdtemp(prefix="kartwheel-tests-")
     session = build_session("local[4]", 8, "kartwheel-tests",
                             extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
