@@ -83,6 +83,38 @@ SELECT seq, (acct IS NOT NULL AND seq = first_seq) AS ok,
 FROM j
 """
 
+LOGIN_FAILURE_BURSTS_SQL = f"""
+WITH l AS (SELECT DISTINCT seq, ts, email, password FROM auth_requests WHERE route = 'login'),
+judged AS (
+  SELECT l.*, CASE
+    WHEN email IS NULL OR email = '' THEN false
+    WHEN password IS NULL OR password = '' THEN false
+    WHEN NOT (length(email) <= 256 AND regexp_full_match(email, '{_EMAIL_RE}')) THEN false
+    ELSE EXISTS (SELECT 1 FROM accounts a WHERE LOWER(a.email) = LOWER(l.email)
+                 AND a.password = l.password) END AS ok
+  FROM l)
+SELECT LOWER(email) AS email, date_trunc('hour', ts) AS hour, COUNT(*) AS failures,
+       COUNT(DISTINCT password) AS distinct_passwords
+FROM judged WHERE NOT ok AND email IS NOT NULL AND email <> ''
+GROUP BY 1, 2 HAVING COUNT(*) >= 5
+"""
+
+ACCOUNT_ROLE_ANOMALIES_SQL = """
+WITH known AS (
+  SELECT user_id, COUNT(DISTINCT role_id) AS n FROM account_roles
+  WHERE user_id IS NOT NULL AND role_id IN (1, 2, 3) GROUP BY 1)
+SELECT 'null_user' AS kind, id AS row_id, user_id FROM account_roles WHERE user_id IS NULL
+UNION ALL SELECT 'null_role', id, user_id FROM account_roles WHERE role_id IS NULL
+UNION ALL SELECT 'unknown_role', id, user_id FROM account_roles
+  WHERE role_id IS NOT NULL AND role_id NOT IN (1, 2, 3)
+UNION ALL SELECT 'dangling_user', id, user_id FROM account_roles
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM accounts)
+UNION ALL SELECT 'no_role', NULL, a.id FROM accounts a LEFT JOIN known k ON k.user_id = a.id
+  WHERE COALESCE(k.n, 0) = 0
+UNION ALL SELECT 'many_roles', NULL, a.id FROM accounts a JOIN known k ON k.user_id = a.id
+  WHERE k.n >= 2
+"""
+
 _ACCESS_SQL = """
 WITH roles AS (
   SELECT LOWER(a.email) AS k, list(CASE r.role_id WHEN 1 THEN 'owner' WHEN 2 THEN 'customer'

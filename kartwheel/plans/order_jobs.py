@@ -9,6 +9,21 @@ from kartwheel.sources.tables import Shop
 
 ORDERS_TO_DELIVER_SQL = "SELECT id, email FROM shop_orders WHERE status = 'CREATED'"
 
+ORDER_HISTORY_SQL = """
+WITH cats AS (
+  SELECT pc.product_id, list_sort(list_distinct(list(c.name))) AS categories
+  FROM product_category pc JOIN category c ON c.id = pc.category_id GROUP BY 1),
+docs AS (
+  SELECT l.order_id,
+         list({'name': p.name, 'price': p.price, 'quantity': l.quantity,
+               'categories': COALESCE(cats.categories, [])} ORDER BY l.id) AS products
+  FROM order_product l JOIN product p ON p.id = l.product_id
+  LEFT JOIN cats ON cats.product_id = p.id GROUP BY 1)
+SELECT o.id AS order_id, o.email, o.status, o.timestamp, o.price,
+       COALESCE(docs.products, []) AS products
+FROM shop_orders o LEFT JOIN docs ON docs.order_id = o.id
+"""
+
 EMPTY_ORDERS_SQL = """
 SELECT o.id, o.email, o.status, o.timestamp, o.price FROM shop_orders o
 WHERE NOT EXISTS (SELECT 1 FROM order_product l WHERE l.order_id = o.id)

@@ -67,6 +67,8 @@ def _norm(value):
         if math.isnan(value):
             return "nan"
         return round(value, 6)
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
