@@ -213,10 +213,10 @@ def register_accounts(verdicts: DataFrame, accounts: DataFrame,
     next_role = roles.agg(F.max("id")).scalar()
     accepted = verdicts.where(F.col("accepted")).select(
         "seq", "forename", "surname", "email", "password", "role")
-    numbered = with_global_index(accepted, [F.col("seq")], "account_id",
-                                 start=F.coalesce(next_account, F.lit(0)) + 1)
-    numbered = with_global_index(numbered, [F.col("seq")], "role_row_id",
-                                 start=F.coalesce(next_role, F.lit(0)) + 1)
+    numbered = with_global_index(accepted, [F.col("seq")], "_position", start=0)
+    numbered = (numbered
+                .withColumn("account_id", F.coalesce(next_account, F.lit(0)) + 1 + F.col("_position"))
+                .withColumn("role_row_id", F.coalesce(next_role, F.lit(0)) + 1 + F.col("_position")))
     role_ids = F.create_map(*[F.lit(x) for kv in ROLE_IDS.items() for x in kv])
     return {
         "outcome": numbered.select("seq", "account_id", "email", "role"),
