@@ -32,6 +32,12 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
         .write.mode("overwrite").text(f"{out_dir}/{MARKER}")
 
 
+def write_jdbc_table(df: DataFrame, url: str, name: str, properties: dict,
+                     mode: str = "append", batch_size: int = 10_000) -> None:
+    """Write rows to a database table over JDBC, one connection per partition."""
+    df.write.option("batchsize", batch_size).jdbc(url, name, mode=mode, properties=properties)
+
+
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """One table written by :func:`write_tables`."""
     return spark.read.parquet(f"{out_dir}/{name}.parquet")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kartwheel import schemas
 
@@ -36,12 +37,13 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict,
                     partition_column: str = "id", num_partitions: int = 8) -> DataFrame:
     """Read a shop table over JDBC, split on its integer key.
 
-    The key range is queried first so that the scan runs as
-    ``num_partitions`` parallel range reads instead of one task.
+    The key range is queried first (MIN and MAX pushed down to the
+    database) so that the scan runs as ``num_partitions`` parallel range
+    reads instead of one task.
     """
-    bounds = spark.read.jdbc(
-        url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi "
-             f"FROM {name}) bounds", properties=properties).first()
+    bounds = (spark.read.option("pushDownAggregate", "true")
+              .jdbc(url, name, properties=properties)
+              .agg(F.min(partition_column), F.max(partition_column)).first())
     if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, name, properties=properties)
     return spark.read.jdbc(url, name, column=partition_column, lowerBound=int(bounds[0]),
