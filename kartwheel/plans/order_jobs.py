@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kartwheel.operators import insights, reports
 from kartwheel.sources.tables import Shop
@@ -131,6 +132,36 @@ def order_history(spark: SparkSession, tables_dir: str, email: str | None = None
                                  email)
 
 
+def export_order_history(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write one JSON document per customer e-mail, ``{"orders": [...]}`` in order-id order.
+
+    ``by_customer.jsonl`` holds one line ``{"email": ..., "orders": [...]}`` per
+    lower-cased e-mail, each order as the customer's status document;
+    ``documents.parquet`` holds ``email, orders, document``, which is returned.
+    A customer's document is assembled in one task, so its size follows that
+    customer's order count.
+    """
+    history = order_history(spark, tables_dir)
+    element = F.struct(
+        F.col("order_id"),
+        F.struct(F.col("products"), F.col("price"), F.col("status"),
+                 F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"))
+        .alias("doc"))
+    grouped = (history.groupBy(F.lower("email").alias("email"))
+               .agg(F.count(F.lit(1)).alias("orders"),
+                    F.array_sort(F.collect_list(element)).alias("_all"))
+               .withColumn("_docs", F.transform("_all", lambda x: x["doc"])))
+    docs = grouped.select("email", "orders",
+                          F.to_json(F.struct(F.col("_docs").alias("orders"))).alias("document"),
+                          F.to_json(F.struct("email", F.col("_docs").alias("orders")))
+                          .alias("_line"))
+    docs.write.mode("overwrite").parquet(f"{out_dir}/documents.parquet")
+    written = spark.read.parquet(f"{out_dir}/documents.parquet")
+    written.select(F.col("_line").alias("value")).write.mode("overwrite") \
+        .text(f"{out_dir}/by_customer.jsonl")
+    return written.drop("_line")
+
+
 def empty_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders without order lines."""
     s = _shop(spark, tables_dir)

@@ -53,3 +53,40 @@ def test_statistics_export_documents(spark, mid_dir):
     text = spark.read.text(f"{root}/run-1/category_statistics.json").collect()[0][0]
     assert json.loads(text)["statistics"] == names
     assert spark.read.text(f"{root}/LATEST").collect()[0][0] == "run-1"
+
+
+def test_ingest_and_dedup_write_clean_tables(spark, odd_dir):
+    from kartwheel.plans import quality_jobs
+    out = fresh_work_dir(spark, "ingest-test")
+    report = {(r.table_name, r.check): r.violations
+              for r in quality_jobs.apply_table_ingest(spark, odd_dir, out).collect()}
+    for name in ("product", "shop_orders", "order_product"):
+        clean = sinks.read_output(spark, out, name).count()
+        bad = sinks.read_output(spark, out, f"{name}_quarantine")
+        total = duck_rows(odd_dir, f"SELECT COUNT(*) FROM {name}")[0][0]
+        assert clean + bad.count() == total
+        flagged = {}
+        for r in bad.collect():
+            for check in r.checks:
+                flagged[check] = flagged.get(check, 0) + 1
+        assert flagged == {c: v for (t, c), v in report.items() if t == name}
+    dedup_out = fresh_work_dir(spark, "dedup-test")
+    rows = {r.log_name: r for r in quality_jobs.apply_log_dedup(spark, odd_dir, dedup_out).collect()}
+    for name, r in rows.items():
+        assert sinks.read_output(spark, dedup_out, name).count() == r.kept
+
+
+def test_order_history_documents(spark, small_dir):
+    from kartwheel.plans import order_jobs
+    out = fresh_work_dir(spark, "history-export-test")
+    docs = order_jobs.export_order_history(spark, small_dir, out).collect()
+    per_email = {e.lower(): n for e, n in duck_rows(
+        small_dir, "SELECT LOWER(email), COUNT(*) FROM shop_orders GROUP BY 1")}
+    assert {d.email: d.orders for d in docs} == per_email
+    for d in docs[:20]:
+        orders = json.loads(d.document)["orders"]
+        assert len(orders) == d.orders
+        assert set(orders[0]) == {"products", "price", "status", "timestamp"}
+    lines = spark.read.text(f"{out}/by_customer.jsonl").collect()
+    assert len(lines) == len(docs)
+    assert set(json.loads(lines[0].value)) == {"email", "orders"}
