@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kartwheel.functions.ordering import with_global_index
 from kartwheel.functions.text import (MAX_FIELD_LENGTH, is_blank, lower_key,
                                       valid_email)
+from kartwheel.functions.timeutil import utc_hour
 from kartwheel.schemas import ROLE_NAMES
 
 REGISTRATION_ROUTES = {"register_customer": "customer", "register_courier": "courier"}
@@ -108,7 +109,7 @@ def login_failure_bursts(verdicts: DataFrame, threshold: int = 5) -> DataFrame:
     failed = verdicts.where(~F.col("accepted") & F.col("email").isNotNull()
                             & (F.col("email") != ""))
     return (failed.groupBy(lower_key("email").alias("email"),
-                           F.date_trunc("hour", "ts").alias("hour"))
+                           utc_hour("ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("failures"),
                  F.countDistinct("password").alias("distinct_passwords"))
             .where(F.col("failures") >= threshold))

@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from kartwheel.functions.timeutil import (utc_date, utc_hour_of_day, utc_week_start,
+                                          utc_weekday)
 
 WEEK_MICROS = 7 * 86_400_000_000
 
@@ -16,7 +18,7 @@ WEEK_MICROS = 7 * 86_400_000_000
 def weekly_delivered_units(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """``product_id, week_start, units``: delivered units per product and order week (UTC, Monday)."""
     complete = orders.where(F.col("status") == "COMPLETE") \
-        .select(F.col("id").alias("order_id"), F.date_trunc("week", "timestamp").alias("week_start"))
+        .select(F.col("id").alias("order_id"), utc_week_start("timestamp").alias("week_start"))
     return (lines.select("order_id", "product_id", "quantity").join(complete, "order_id")
             .groupBy("product_id", "week_start").agg(F.sum("quantity").alias("units")))
 
@@ -30,8 +32,8 @@ def demand_forecast(orders: DataFrame, lines: DataFrame, product: DataFrame,
     ``1..weeks`` before the forecast week get weights ``decay ** (age - 1)``.
     Written as one aggregation, so no product's history meets in one task.
     """
-    latest = orders.agg(F.max(F.date_trunc("week", "timestamp"))).scalar()
-    target = F.timestamp_add("WEEK", F.lit(1), latest)
+    latest = orders.agg(F.max(utc_week_start("timestamp"))).scalar()
+    target = F.timestamp_micros(F.unix_micros(latest) + F.lit(WEEK_MICROS))
     weekly = weekly_delivered_units(orders, lines)
     age = F.round((F.unix_micros(target) - F.unix_micros("week_start")) / F.lit(WEEK_MICROS)) \
         .cast("int")
@@ -57,7 +59,7 @@ def order_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
     per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_lines"),
                                               F.sum("quantity").alias("units"),
                                               F.countDistinct("product_id").alias("n_products"))
-    day = F.to_date("timestamp")
+    day = utc_date("timestamp")
     customer_days = (orders.groupBy(F.lower("email").alias("_c"), day.alias("_d"))
                      .agg(F.count(F.lit(1)).alias("_n"),
                           F.count(F.when(F.col("status") == "COMPLETE", 1)).alias("_k")))
@@ -75,8 +77,8 @@ def order_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
                     F.coalesce("units", F.lit(0)).cast("double").alias("units"),
                     F.coalesce("n_products", F.lit(0)).cast("double").alias("n_products"),
                     F.col("price").alias("price"),
-                    F.hour("timestamp").cast("double").alias("hour"),
-                    F.dayofweek("timestamp").cast("double").alias("weekday"),
+                    utc_hour_of_day("timestamp").cast("double").alias("hour"),
+                    utc_weekday("timestamp").cast("double").alias("weekday"),
                     F.coalesce("earlier_orders", F.lit(0)).cast("double").alias("earlier"),
                     F.coalesce(F.try_divide("earlier_complete", "earlier_orders"), F.lit(0.5))
                     .alias("earlier_complete_share")))

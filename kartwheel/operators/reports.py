@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kartwheel.functions.text import lower_key
+from kartwheel.functions.timeutil import utc_date, utc_month
 from kartwheel.operators.search import category_names_by_product
 from kartwheel.operators.statistics import units_by_product
 
@@ -94,7 +95,7 @@ def daily_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """
     per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"),
                                               F.sum("quantity").alias("units"))
-    return (orders.select("id", "status", "price", F.to_date("timestamp").alias("day"))
+    return (orders.select("id", "status", "price", utc_date("timestamp").alias("day"))
             .join(per_order.withColumnRenamed("order_id", "id"), "id", "left")
             .groupBy("day", "status")
             .agg(F.count(F.lit(1)).alias("orders"),
@@ -133,7 +134,7 @@ def monthly_customer_cohorts(orders: DataFrame) -> DataFrame:
     with a large share of all orders is absorbed by the partial aggregate.
     """
     monthly = (orders.select(lower_key("email").alias("customer"),
-                             F.trunc(F.to_date("timestamp"), "month").alias("month"))
+                             utc_month("timestamp").alias("month"))
                .groupBy("customer", "month").agg(F.count(F.lit(1)).alias("orders")))
     cohort = monthly.groupBy("customer").agg(F.min("month").alias("cohort"))
     return (monthly.join(cohort, "customer")

@@ -90,3 +90,20 @@ def test_order_history_documents(spark, small_dir):
     lines = spark.read.text(f"{out}/by_customer.jsonl").collect()
     assert len(lines) == len(docs)
     assert set(json.loads(lines[0].value)) == {"email", "orders"}
+
+
+def test_calendar_buckets_ignore_session_time_zone(spark, mid_dir):
+    from kartwheel.plans import account_jobs, command_jobs, model_jobs, order_jobs
+
+    jobs = [order_jobs.daily_sales, order_jobs.monthly_customer_cohorts,
+            account_jobs.login_failure_bursts, command_jobs.courier_workload,
+            model_jobs.demand_forecast]
+    utc = {job.__name__: sorted(map(tuple, job(spark, mid_dir).collect()), key=repr)
+           for job in jobs}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = {job.__name__: sorted(map(tuple, job(spark, mid_dir).collect()), key=repr)
+                 for job in jobs}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
