@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kartwheel.operators import insights, reports
+from kartwheel.sources import sinks
 from kartwheel.sources.tables import Shop
 
 ORDERS_TO_DELIVER_SQL = "SELECT id, email FROM shop_orders WHERE status = 'CREATED'"
@@ -135,7 +136,7 @@ def order_history(spark: SparkSession, tables_dir: str, email: str | None = None
 def export_order_history(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write one JSON document per customer e-mail, ``{"orders": [...]}`` in order-id order.
 
-    ``by_customer.jsonl`` holds one line ``{"email": ..., "orders": [...]}`` per
+    In the committed attempt folder, ``by_customer.jsonl`` holds one line ``{"email": ..., "orders": [...]}`` per
     lower-cased e-mail, each order as the customer's status document;
     ``documents.parquet`` holds ``email, orders, document``, which is returned.
     A customer's document is assembled in one task, so its size follows that
@@ -155,11 +156,14 @@ def export_order_history(spark: SparkSession, tables_dir: str, out_dir: str) ->
                           F.to_json(F.struct(F.col("_docs").alias("orders"))).alias("document"),
                           F.to_json(F.struct("email", F.col("_docs").alias("orders")))
                           .alias("_line"))
-    docs.write.mode("overwrite").parquet(f"{out_dir}/documents.parquet")
-    written = spark.read.parquet(f"{out_dir}/documents.parquet")
-    written.select(F.col("_line").alias("value")).write.mode("overwrite") \
-        .text(f"{out_dir}/by_customer.jsonl")
-    return written.drop("_line")
+    if not sinks.is_committed(spark, out_dir):
+        attempt, path = sinks.new_attempt(out_dir)
+        docs.write.mode("errorifexists").parquet(f"{path}/documents.parquet")
+        written = spark.read.parquet(f"{path}/documents.parquet")
+        written.select(F.col("_line").alias("value")).write.mode("errorifexists") \
+            .text(f"{path}/by_customer.jsonl")
+        sinks.commit(spark, out_dir, attempt)
+    return sinks.read_output(spark, out_dir, "documents").drop("_line")
 
 
 def empty_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

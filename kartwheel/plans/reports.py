@@ -124,35 +124,45 @@ def statistics_documents(shop: Shop) -> DataFrame:
 def export_statistics(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write both statistics documents below ``out_dir`` and return them.
 
-    The documents are written to a staging folder first; the commit marker is
-    written only after both are complete, so a reader never sees half an
-    export, and a committed folder is reused as it is.
+    Both documents are written into a new attempt folder, as a table and as
+    ``product_statistics.json`` and ``category_statistics.json``; the commit
+    marker is written only after both are complete, so a reader never sees
+    half an export, and a committed folder is reused as it is.
     """
     if not sinks.is_committed(spark, out_dir):
         docs = statistics_documents(Shop.load(spark, tables_dir))
-        staged = f"{out_dir}/staging"
-        sinks.write_tables(spark, {"documents": docs}, staged)
-        written = sinks.read_output(spark, staged, "documents")
+        attempt, path = sinks.new_attempt(out_dir)
+        docs.write.mode("errorifexists").parquet(f"{path}/documents.parquet")
+        written = spark.read.parquet(f"{path}/documents.parquet")
         for report in ("product_statistics", "category_statistics"):
             (written.where(F.col("report") == report).select("document")
-             .write.mode("overwrite").text(f"{out_dir}/{report}.json"))
-        sinks.write_tables(spark, {"documents": written}, out_dir)
+             .write.mode("errorifexists").text(f"{path}/{report}.json"))
+        sinks.commit(spark, out_dir, attempt)
     return sinks.read_output(spark, out_dir, "documents")
 
 
 def publish_statistics(spark: SparkSession, tables_dir: str, export_root: str,
                        run_name: str) -> DataFrame:
-    """Export below ``export_root/run_name`` and then point ``export_root/LATEST`` at it.
+    """Export below ``export_root/run_name`` and then record it as the latest export.
 
-    The pointer moves only after both documents of the run are committed, so
-    the previous export stays current until the new one is whole.
+    ``export_root/LATEST`` is an append-only log of published runs; the
+    latest entry is the current export. An entry is added only after both
+    documents of the run are committed, so the previous export stays current
+    until the new one is whole.
     """
     docs = export_statistics(spark, tables_dir, f"{export_root}/{run_name}")
-    spark.createDataFrame([(run_name,)], "run string").write.mode("overwrite") \
-        .text(f"{export_root}/LATEST")
+    spark.range(1).select(F.current_timestamp().alias("published_at"),
+                          F.lit(run_name).alias("run")) \
+        .write.mode("append").parquet(f"{export_root}/LATEST")
     return docs
 
 
+def latest_statistics_run(spark: SparkSession, export_root: str) -> str:
+    """Name of the most recently published export run."""
+    return spark.read.parquet(f"{export_root}/LATEST") \
+        .orderBy(F.col("published_at").desc()).first()["run"]
+
+
 def statistics_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both owner reports as JSON documents, written to a fresh export folder."""
     return export_statistics(spark, tables_dir, fresh_work_dir(spark, "statistics-export"))

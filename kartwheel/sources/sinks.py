@@ -1,13 +1,17 @@
-"""Writers: table snapshots committed as a unit, and JSON documents.
+"""Writers: table sets committed as a unit, JDBC tables and JSON documents.
 
-A job that changes tables writes every output below one folder and writes
-the ``_COMMITTED`` marker last. A rerun after a stop finds the marker and
-reuses the outputs, or rewrites them all; ids are derived from the inputs,
-so the rewrite is identical and nothing is applied twice.
+Nothing is ever overwritten or deleted. A job that changes tables writes
+every output into a new attempt folder below its output folder and then
+writes the ``_COMMITTED`` marker naming that attempt. A rerun after a stop
+finds the marker and reuses the committed outputs; without a marker it
+writes a fresh attempt, leaving any unfinished one untouched. Ids are
+derived from the inputs, so a fresh attempt produces the same rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,32 +19,60 @@ from pyspark.sql import functions as F
 MARKER = "_COMMITTED"
 
 
+def committed_attempt(spark: SparkSession, out_dir: str) -> str | None:
+    """Name of the committed attempt folder of ``out_dir``, or None."""
+    try:
+        rows = spark.read.text(f"{out_dir}/{MARKER}").collect()
+    except AnalysisException:
+        return None
+    return min(r.value for r in rows) if rows else None
+
+
 def is_committed(spark: SparkSession, out_dir: str) -> bool:
     """True when every table of ``out_dir`` was written and the marker followed."""
+    return committed_attempt(spark, out_dir) is not None
+
+
+def new_attempt(out_dir: str) -> tuple[str, str]:
+    """``(name, path)`` of a new, unique attempt folder below ``out_dir``."""
+    name = f"attempt-{uuid.uuid4().hex[:12]}"
+    return name, f"{out_dir}/{name}"
+
+
+def commit(spark: SparkSession, out_dir: str, attempt: str) -> None:
+    """Write the marker naming ``attempt``; an existing marker (another run committed) wins."""
     try:
-        spark.read.text(f"{out_dir}/{MARKER}").limit(1).collect()
-        return True
+        spark.createDataFrame([(attempt,)], "value string").coalesce(1) \
+            .write.mode("errorifexists").text(f"{out_dir}/{MARKER}")
     except AnalysisException:
-        return False
+        pass
 
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Write each table to ``out_dir/<name>.parquet``, then the commit marker."""
+    """Write each table to a new attempt folder of ``out_dir``, then commit it."""
+    attempt, path = new_attempt(out_dir)
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}.parquet")
-    spark.createDataFrame([(",".join(sorted(tables)),)], "tables string") \
-        .write.mode("overwrite").text(f"{out_dir}/{MARKER}")
+        df.write.mode("errorifexists").parquet(f"{path}/{name}.parquet")
+    commit(spark, out_dir, attempt)
 
 
-def write_jdbc_table(df: DataFrame, url: str, name: str, properties: dict,
-                     mode: str = "append", batch_size: int = 10_000) -> None:
-    """Write rows to a database table over JDBC, one connection per partition."""
-    df.write.option("batchsize", batch_size).jdbc(url, name, mode=mode, properties=properties)
+def output_path(spark: SparkSession, out_dir: str, name: str) -> str:
+    """Location of one committed output of ``out_dir``."""
+    attempt = committed_attempt(spark, out_dir)
+    if attempt is None:
+        raise FileNotFoundError(f"{out_dir} has no committed output")
+    return f"{out_dir}/{attempt}/{name}"
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """One table written by :func:`write_tables`."""
-    return spark.read.parquet(f"{out_dir}/{name}.parquet")
+    return spark.read.parquet(output_path(spark, out_dir, f"{name}.parquet"))
+
+
+def write_jdbc_table(df: DataFrame, url: str, name: str, properties: dict,
+                     mode: str = "append", batch_size: int = 10_000) -> None:
+    """Write rows to a database table over JDBC, one connection per partition."""
+    df.write.option("batchsize", batch_size).jdbc(url, name, mode=mode, properties=properties)
 
 
 def json_document(df: DataFrame, key: str, element) -> DataFrame:

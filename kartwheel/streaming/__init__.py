@@ -2,6 +2,6 @@
 
 Every job reads a log as a stream, removes redelivered copies with a
 watermark wider than the logs' three-day lateness bound, and writes each
-micro-batch's results under its batch id, so a batch replayed after a
-restart overwrites its own output instead of adding to it.
+micro-batch's results once under its batch id followed by a commit record,
+so a batch replayed after a restart is recognised and not applied twice.
 """

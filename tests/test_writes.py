@@ -50,9 +50,10 @@ def test_statistics_export_documents(spark, mid_dir):
     names = json.loads(docs["category_statistics"].document)["statistics"]
     ranked = sorted(duck_rows(mid_dir, reports.CATEGORY_STATISTICS_SQL))
     assert names == [r[1] for r in ranked]
-    text = spark.read.text(f"{root}/run-1/category_statistics.json").collect()[0][0]
+    text = spark.read.text(
+        sinks.output_path(spark, f"{root}/run-1", "category_statistics.json")).collect()[0][0]
     assert json.loads(text)["statistics"] == names
-    assert spark.read.text(f"{root}/LATEST").collect()[0][0] == "run-1"
+    assert reports.latest_statistics_run(spark, root) == "run-1"
 
 
 def test_ingest_and_dedup_write_clean_tables(spark, odd_dir):
@@ -87,7 +88,7 @@ def test_order_history_documents(spark, small_dir):
         orders = json.loads(d.document)["orders"]
         assert len(orders) == d.orders
         assert set(orders[0]) == {"products", "price", "status", "timestamp"}
-    lines = spark.read.text(f"{out}/by_customer.jsonl").collect()
+    lines = spark.read.text(sinks.output_path(spark, out, "by_customer.jsonl")).collect()
     assert len(lines) == len(docs)
     assert set(json.loads(lines[0].value)) == {"email", "orders"}
 
@@ -107,3 +108,15 @@ def test_calendar_buckets_ignore_session_time_zone(spark, mid_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+def test_unfinished_attempt_is_left_alone(spark):
+    out = fresh_work_dir(spark, "attempts-test")
+    partial, path = sinks.new_attempt(out)
+    spark.range(3).write.parquet(f"{path}/numbers.parquet")  # a run stopped before committing
+    assert not sinks.is_committed(spark, out)
+    sinks.write_tables(spark, {"numbers": spark.range(5)}, out)
+    assert sinks.read_output(spark, out, "numbers").count() == 5
+    assert spark.read.parquet(f"{path}/numbers.parquet").count() == 3
+    sinks.write_tables(spark, {"numbers": spark.range(7)}, out)  # a late duplicate run
+    assert sinks.read_output(spark, out, "numbers").count() == 5
