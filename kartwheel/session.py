@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution with skew
-# splitting, and ANSI casts (bad values fail loudly unless try_* is used).
+# splitting, ANSI casts (bad values fail loudly unless try_* is used), and a
+# RocksDB state store so stream state lives off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,9 +16,33 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
+def scale_conf(total_cores: int, input_bytes: int) -> dict[str, str]:
+    """Partitioning settings for a cluster of ``total_cores`` reading about ``input_bytes``.
+
+    Shuffles start with enough partitions for about 128 MB each (at least
+    three waves of tasks) and adaptive execution coalesces them down to
+    128 MB after measuring; scans read 256 MB splits; a join partition is
+    split as skewed above 256 MB and five times the median. Automatic
+    broadcasts stay at 64 MB, measured at run time by adaptive execution.
+    """
+    target = 128 * 1024 * 1024
+    partitions = max(3 * total_cores, -(-input_bytes // target))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "kartwheel", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
