@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kartwheel.operators import orders as ops
-from kartwheel.session import fresh_work_dir
+from kartwheel.session import checkpointed, fresh_work_dir
 from kartwheel.sources import sinks
 from kartwheel.sources.tables import Shop, read_log
 
@@ -48,7 +48,7 @@ def apply_order_placement(spark: SparkSession, tables_dir: str, out_dir: str) ->
         requests = read_log(spark, tables_dir, "order_requests")
         judged = ops.judge_order_requests(requests, shop.product, materialise=True)
         verdicts = judged[0]
-        lines = ops.accepted_lines(requests, shop.product, judged).checkpoint()
+        lines = ops.accepted_lines(requests, shop.product, judged).transform(checkpointed)
         placed = ops.place_orders(verdicts, lines, shop.orders, shop.lines)
         sinks.write_tables(spark, {
             "outcome": placed["outcome"],

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution with skew
 # splitting, ANSI casts (bad values fail loudly unless try_* is used), and a
@@ -63,19 +63,37 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Jobs that must survive executor loss or restarts write their
-    intermediate tables and stream checkpoints below this folder. It has
-    to be on storage every executor can reach, so it is never guessed.
+    intermediate tables and stream checkpoints below this folder, so it has
+    to be on storage every executor can reach. When the session names none,
+    a folder inside the session's warehouse directory (where the cluster
+    keeps its managed tables) is used and registered as the checkpoint
+    directory, so ``DataFrame.checkpoint`` writes there too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store prefix) before running this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_kartwheel_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a shared folder (see :func:`checkpoint_root`)."""
+    checkpoint_root(spark)
+
+
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, with its lineage cut.
+
+    Use as ``df.transform(checkpointed)``: later stages read the saved rows
+    instead of recomputing the plan, and a lost executor costs a re-read,
+    not a recomputation from the start.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
