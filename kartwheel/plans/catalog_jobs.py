@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kartwheel.operators import catalog as cat
-from kartwheel.session import fresh_work_dir
+from kartwheel.session import shared_work_dir
 from kartwheel.sources import sinks
 from kartwheel.sources.catalog_files import catalog_records as split_records
 from kartwheel.sources.tables import Shop, read_table
@@ -57,15 +57,19 @@ def apply_catalog_import(spark: SparkSession, tables_dir: str, out_dir: str) ->
     return out_dir
 
 
+def _import_dir(spark: SparkSession, tables_dir: str) -> str:
+    return shared_work_dir(spark, "catalog-import", tables_dir)
+
+
 def catalog_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import all uploads in upload order; one outcome row per upload."""
-    out = apply_catalog_import(spark, tables_dir, fresh_work_dir(spark, "catalog-import"))
+    out = apply_catalog_import(spark, tables_dir, _import_dir(spark, tables_dir))
     return sinks.read_output(spark, out, "outcome")
 
 
 def catalog_new_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product rows the import appends, with their category tokens."""
-    out = apply_catalog_import(spark, tables_dir, fresh_work_dir(spark, "catalog-import"))
+    out = apply_catalog_import(spark, tables_dir, _import_dir(spark, tables_dir))
     return sinks.read_output(spark, out, "products_added").select(
         "upload_id", "line_no", "id", "name", "price", "sold", "waiting",
         F.col("categories").alias("categories"))
@@ -73,5 +77,5 @@ def catalog_new_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_new_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories the import creates, with their first occurrence."""
-    out = apply_catalog_import(spark, tables_dir, fresh_work_dir(spark, "catalog-import"))
+    out = apply_catalog_import(spark, tables_dir, _import_dir(spark, tables_dir))
     return sinks.read_output(spark, out, "categories_added")
