@@ -8,8 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution with skew
-# splitting, ANSI casts (bad values fail loudly unless try_* is used), and a
-# RocksDB state store so stream state lives off the JVM heap.
+# splitting, and ANSI casts (bad values fail loudly unless try_* is used).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,8 +16,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -30,6 +27,9 @@ def scale_conf(total_cores: int, input_bytes: int) -> dict[str, str]:
     128 MB after measuring; scans read 256 MB splits; a join partition is
     split as skewed above 256 MB and five times the median. Automatic
     broadcasts stay at 64 MB, measured at run time by adaptive execution.
+    Stream state (copies within the lateness horizon, per-order status) goes
+    to the RocksDB state store, off the JVM heap; set this before a stream's
+    first start, as a checkpoint keeps its store type.
     """
     target = 128 * 1024 * 1024
     partitions = max(3 * total_cores, -(-input_bytes // target))
@@ -41,6 +41,8 @@ def scale_conf(total_cores: int, input_bytes: int) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 
