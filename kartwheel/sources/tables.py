@@ -71,6 +71,37 @@ class Shop:
             lines=read_table(spark, tables_dir, "order_product"),
         )
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> "Shop":
+        """The shop tables saved by :func:`save_bucketed_shop`, with their bucketing."""
+        def table(name: str) -> DataFrame:
+            return spark.table(f"{database}.{name}")
+        return cls(product=table("product"), category=table("category"),
+                   product_category=table("product_category"), orders=table("shop_orders"),
+                   lines=table("order_product"))
+
+
+# Bucketing of the stored tables: orders and their lines share the order key,
+# so joins between them need no shuffle once both are bucketed alike.
+BUCKET_KEYS = {"shop_orders": "id", "order_product": "order_id", "product": "id",
+               "product_category": "product_id", "category": "id"}
+
+
+def save_bucketed_shop(spark: SparkSession, tables_dir: str, database: str,
+                       buckets: int) -> None:
+    """Save the five shop tables as bucketed, sorted catalog tables in ``database``.
+
+    Orders and order lines are bucketed on the order key with the same
+    bucket count, so the line-to-order join that most reports start with
+    reads matching buckets side by side instead of shuffling both tables.
+    Pays one shuffle per table once; every later report reuses the layout.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, key in BUCKET_KEYS.items():
+        (read_table(spark, tables_dir, name).write.mode("errorifexists")
+         .bucketBy(buckets, key).sortBy(key).format("parquet")
+         .saveAsTable(f"{database}.{name}"))
+
 
 @dataclass(frozen=True)
 class Accounts:
