@@ -39,7 +39,7 @@ def product_statistics(product: DataFrame, lines: DataFrame, orders: DataFrame,
     """``name, sold, waiting`` per exact product name with at least one joined line.
 
     One pass of conditional sums replaces the two filtered joins and the
-    full outer merge of the original report; products sharing a name merge.
+    full outer merge of a branch-per-status formulation; products sharing a name merge.
     With ``positive_only`` only lines with quantity > 0 take part.
     """
     per_product = units_by_product(lines, orders, positive_only)

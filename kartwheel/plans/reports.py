@@ -10,8 +10,8 @@ from kartwheel.session import fresh_work_dir
 from kartwheel.sources import sinks
 from kartwheel.sources.tables import Shop
 
-# Units delivered and outstanding per product name, in the original job's
-# two-branch, full-outer-join form (an independent formulation of the report).
+# Units delivered and outstanding per product name, written as two filtered
+# branches merged by a full outer join (an independent formulation of the report).
 PRODUCT_STATISTICS_SQL = """
 WITH joined AS (
   SELECT p.name, op.quantity, o.status
