@@ -33,6 +33,16 @@ def read_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name).dropDuplicates(["seq"])
 
 
+def read_log_json(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a request log kept as JSON-lines files, with its declared schema and without copies.
+
+    ``body`` stays the posted JSON text, so later steps can still tell the
+    JSON types of its values apart.
+    """
+    return (spark.read.schema(schemas.TABLES[name]).option("mode", "PERMISSIVE").json(path)
+            .dropDuplicates(["seq"]))
+
+
 def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict,
                     partition_column: str = "id", num_partitions: int = 8) -> DataFrame:
     """Read a shop table over JDBC, split on its integer key.

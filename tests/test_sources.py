@@ -31,3 +31,27 @@ def test_declared_schemas_are_applied(spark, odd_dir):
         df = read_table(spark, odd_dir, name)
         assert df.schema == schema
         df.select(F.count(F.lit(1))).collect()
+
+
+def test_json_request_log_round_trip(spark, odd_dir, tmp_path):
+    log = read_table(spark, odd_dir, "order_requests")
+    log.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(
+        str(tmp_path / "requests"))
+    from kartwheel.sources.tables import read_log, read_log_json
+    back = read_log_json(spark, str(tmp_path / "requests"), "order_requests")
+    assert normalise(back.collect()) == normalise(read_log(spark, odd_dir, "order_requests")
+                                                  .collect())
+
+
+def test_command_line_runner(spark, small_dir, tmp_path):
+    from kartwheel.__main__ import main
+    from kartwheel.plans import reports
+    from kartwheel.plans.registry import jobs
+    assert "product_statistics" in jobs() and len(jobs()) >= 60
+    out = str(tmp_path / "stats")
+    main(["run", "product_statistics", small_dir, "--out", out, "--master", "local[2]",
+          "--shuffle-partitions", "4"])
+    from pyspark.sql import SparkSession
+    session = SparkSession.builder.getOrCreate()
+    assert normalise(session.read.parquet(out).collect()) == \
+        normalise(reports.product_statistics(session, small_dir).collect())
