@@ -15,12 +15,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one shop table or request log with its declared schema.
 
-    Parquet keeps the scan vectorised, and filters and projections written
-    later are pushed into it by Catalyst.
+    ``tables_dir`` is a folder of Parquet tables, or ``catalog:<database>``
+    for tables saved in the session catalog (for example bucketed by
+    :func:`save_bucketed_shop`, whose layout later joins reuse). Parquet keeps
+    the scan vectorised, and filters and projections written later are
+    pushed into it by Catalyst.
     """
+    if tables_dir.startswith(CATALOG_PREFIX):
+        table = spark.table(f"{tables_dir[len(CATALOG_PREFIX):]}.{name}")
+        return table.select(*[table[f.name].cast(f.dataType).alias(f.name)
+                              for f in schemas.TABLES[name].fields])
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
@@ -84,11 +94,7 @@ class Shop:
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Shop":
         """The shop tables saved by :func:`save_bucketed_shop`, with their bucketing."""
-        def table(name: str) -> DataFrame:
-            return spark.table(f"{database}.{name}")
-        return cls(product=table("product"), category=table("category"),
-                   product_category=table("product_category"), orders=table("shop_orders"),
-                   lines=table("order_product"))
+        return cls.load(spark, f"{CATALOG_PREFIX}{database}")
 
 
 # Bucketing of the stored tables: orders and their lines share the order key,
@@ -98,19 +104,22 @@ BUCKET_KEYS = {"shop_orders": "id", "order_product": "order_id", "product": "id"
 
 
 def save_bucketed_shop(spark: SparkSession, tables_dir: str, database: str,
-                       buckets: int) -> None:
-    """Save the five shop tables as bucketed, sorted catalog tables in ``database``.
+                       buckets: int) -> str:
+    """Save all tables in catalog ``database``, the shop tables bucketed and sorted.
 
     Orders and order lines are bucketed on the order key with the same
     bucket count, so the line-to-order join that most reports start with
     reads matching buckets side by side instead of shuffling both tables.
     Pays one shuffle per table once; every later report reuses the layout.
+    Returns the location to pass as ``tables_dir`` (``catalog:<database>``).
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, key in BUCKET_KEYS.items():
-        (read_table(spark, tables_dir, name).write.mode("errorifexists")
-         .bucketBy(buckets, key).sortBy(key).format("parquet")
-         .saveAsTable(f"{database}.{name}"))
+    for name in schemas.TABLES:
+        writer = read_table(spark, tables_dir, name).write.mode("errorifexists")
+        if name in BUCKET_KEYS:
+            writer = writer.bucketBy(buckets, BUCKET_KEYS[name]).sortBy(BUCKET_KEYS[name])
+        writer.format("parquet").saveAsTable(f"{database}.{name}")
+    return f"{CATALOG_PREFIX}{database}"
 
 
 @dataclass(frozen=True)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import uuid
 
 from kartwheel.operators import statistics as stats
+from kartwheel.plans import command_jobs, order_jobs, reports
 from kartwheel.sources.tables import Shop, save_bucketed_shop
 from tests.conftest import normalise
 
 
 def test_bucketed_tables_join_without_exchange(spark, small_dir):
     database = f"shop_{uuid.uuid4().hex[:8]}"
-    save_bucketed_shop(spark, small_dir, database, buckets=4)
+    location = save_bucketed_shop(spark, small_dir, database, buckets=4)
     bucketed = Shop.from_catalog(spark, database)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -26,5 +27,9 @@ def test_bucketed_tables_join_without_exchange(spark, small_dir):
                                                   bucketed.orders).collect()) == \
             normalise(stats.product_statistics(plain.product, plain.lines, plain.orders)
                       .collect())
+        for job in (reports.product_statistics, order_jobs.daily_sales,
+                    command_jobs.order_command_replay):
+            assert normalise(job(spark, location).collect()) == \
+                normalise(job(spark, small_dir).collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
