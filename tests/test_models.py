@@ -27,14 +27,43 @@ def test_near_duplicates_group_typos_order_and_case(spark):
     assert sorted(map(sorted, groups.values())) == [[1, 2, 3, 4], [5, 6]]
 
 
-def test_near_duplicate_groups_are_similar(spark, mid_dir):
-    rows = model_jobs.near_duplicate_product_names(spark, mid_dir).collect()
-    by_group = defaultdict(list)
-    for r in rows:
-        by_group[r.group_id].append(r)
-    for group_id, members in by_group.items():
-        assert group_id == min(m.id for m in members)
-        assert all(m.group_size == len(members) >= 2 for m in members)
+def test_near_duplicate_groups_match_brute_force(spark, mid_dir):
+    import itertools
+    import re
+
+    from tests.models import fold
+
+    names = duckdb.connect().sql(f"SELECT id, name FROM '{mid_dir}/product.parquet'").fetchall()
+
+    def canon(n):
+        return " ".join(sorted(w for w in re.split(r"\s+", fold(n.strip())) if w))
+
+    def shingles(t):
+        return {t} if len(t) <= 3 else {t[i:i + 3] for i in range(len(t) - 2)}
+
+    ids = defaultdict(list)
+    for i, n in names:
+        ids[canon(n)].append(i)
+    parent = {k: k for k in ids}
+
+    def root(k):
+        while parent[k] != k:
+            k = parent[k]
+        return k
+
+    sets = {k: shingles(k) for k in ids}
+    for a, b in itertools.combinations(ids, 2):
+        if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.6:
+            parent[root(a)] = root(b)
+    groups = defaultdict(set)
+    for k, members in ids.items():
+        groups[root(k)].update(members)
+    expected = {frozenset(g) for g in groups.values() if len(g) >= 2}
+    got = defaultdict(set)
+    for r in model_jobs.near_duplicate_product_names(spark, mid_dir).collect():
+        got[r.group_id].add(r.id)
+    assert all(group_id == min(members) for group_id, members in got.items())
+    assert {frozenset(g) for g in got.values()} == expected
 
 
 def test_forecast_matches_formula(spark, mid_dir):
