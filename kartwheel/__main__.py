@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from kartwheel.plans.registry import jobs
 from kartwheel.session import build_session
 
@@ -34,13 +36,16 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'list'")
-    spark = build_session(args.master, args.shuffle_partitions, f"kartwheel-{args.job}")
+    existing = SparkSession.getActiveSession()
+    spark = existing or build_session(args.master, args.shuffle_partitions,
+                                      f"kartwheel-{args.job}")
     result = registry[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)
     else:
         result.show(20, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":

@@ -51,7 +51,5 @@ def test_command_line_runner(spark, small_dir, tmp_path):
     out = str(tmp_path / "stats")
     main(["run", "product_statistics", small_dir, "--out", out, "--master", "local[2]",
           "--shuffle-partitions", "4"])
-    from pyspark.sql import SparkSession
-    session = SparkSession.builder.getOrCreate()
-    assert normalise(session.read.parquet(out).collect()) == \
-        normalise(reports.product_statistics(session, small_dir).collect())
+    assert normalise(spark.read.parquet(out).collect()) == \
+        normalise(reports.product_statistics(spark, small_dir).collect())
