@@ -91,8 +91,9 @@ def term_matches(text: Column, term: Column) -> Column:
 def url_param(query: Column, key: str) -> Column:
     """First value of ``key`` in a URL query string, decoded ('+' and %20 are spaces).
 
-    Null when the key is absent. Bytes of %XX escapes are read as UTF-8;
-    a malformed escape leaves the value undecoded rather than failing.
+    Null when the key is absent. Bytes of %XX escapes are read as UTF-8
+    (invalid byte sequences become U+FFFD); a '%' not followed by two hex
+    digits is kept as a literal character.
     """
     pairs = F.split(F.coalesce(query, F.lit("")), "&")
     keyed = F.filter(pairs, lambda p: F.split(p, "=", 2)[0] == F.lit(key))
@@ -100,4 +101,5 @@ def url_param(query: Column, key: str) -> Column:
     value = F.when(raw.isNull(), F.lit(None)).otherwise(
         F.coalesce(F.try_element_at(F.split(raw, "=", 2), F.lit(2)), F.lit("")))
     spaced = F.regexp_replace(value, r"\+", " ")
-    return F.coalesce(F.try_url_decode(spaced), spaced)
+    literal_percent = F.regexp_replace(spaced, r"%(?![0-9A-Fa-f]{2})", "%25")
+    return F.coalesce(F.try_url_decode(literal_percent), spaced)
