@@ -170,18 +170,22 @@ def account_erasure(requests: DataFrame, accounts: DataFrame) -> DataFrame:
                          F.when(ok, F.col("_account")).alias("account_id"))
 
 
-def access_audit(log: DataFrame, profiles: DataFrame) -> DataFrame:
+def access_audit(log: DataFrame, profiles: DataFrame,
+                 policy: DataFrame | None = None) -> DataFrame:
     """``seq, ts, email, route, allowed``: does the caller hold a role permitted for the route?
 
     Callers are matched by e-mail ignoring case; a null e-mail, an unknown
-    caller or a caller without roles is not allowed.
+    caller or a caller without roles is not allowed. ``policy`` (``route,
+    permitted`` role names) defaults to the shop's route table; it holds one
+    row per route, so it is broadcast.
     """
     spark = log.sparkSession
+    rules = policy if policy is not None else policy_table(spark)
     callers = profiles.select(lower_key("email").alias("_key"), "roles")
     judged = (log.select("seq", "ts", "email", "route")
               .withColumn("_key", lower_key("email"))
               .join(callers, "_key", "left")
-              .join(F.broadcast(policy_table(spark)), "route", "left"))
+              .join(F.broadcast(rules.select("route", "permitted")), "route", "left"))
     allowed = F.coalesce(F.arrays_overlap("roles", "permitted"), F.lit(False))
     return judged.select("seq", "ts", "email", "route", allowed.alias("allowed"))
 
