@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kartwheel.llm.groups import whole_groups
 from kartwheel.llm.text_arrays import (Texts, binary_column, byte_prefix, list_column,
                                        prefix_hashes, ranges, span_hashes, text_blocks, words)
 from kartwheel.llm.work import saved
@@ -138,34 +139,10 @@ def _cut(width: int, by_word: bool):
     return run
 
 
-def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Lots of whole anchor groups from rows that are sorted by anchor."""
-    held: list[pa.RecordBatch] = []
-    size = 0
-    for batch in batches:
-        for at in range(0, len(batch), 4 * GROUP):
-            part = batch.slice(at, 4 * GROUP)
-            held.append(part)
-            size += part.column("stretch").nbytes
-            if size < MATCH_BYTES:
-                continue
-            table = pa.Table.from_batches(held).combine_chunks()
-            anchor, deal = table["anchor"].to_numpy(), table["deal"].to_numpy()
-            change = np.flatnonzero((anchor[1:] != anchor[:-1]) | (deal[1:] != deal[:-1]))
-            if not len(change):
-                continue
-            whole = int(change[-1]) + 1
-            yield table.slice(0, whole)
-            held = table.slice(whole).combine_chunks().to_batches()
-            size = sum(x.column("stretch").nbytes for x in held)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _match(width: int, by_word: bool, matcher: Matcher):
     """Runs of recurring windows, and a fingerprint for each window still in question."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _lots(batches):
+        for table in whole_groups(batches, ["anchor", "deal"], MATCH_BYTES):
             stretch = pa.concat_arrays(table["stretch"].chunks)
             deals, key, first, n = (table[x].to_numpy().astype(np.int64)
                                     for x in ("deals", "key", "first", "n"))
