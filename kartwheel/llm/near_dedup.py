@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kartwheel.llm.repeats import text_key
 from kartwheel.llm.shingles import shingle_sets, sketches
 from kartwheel.llm.text_arrays import list_column, mix, random_words, text_blocks
 from kartwheel.llm.work import components, saved
@@ -46,11 +47,11 @@ def _describe(width: int):
                     bands = mix(parts.sum(axis=2, dtype=np.uint64)
                                 + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id")[texts.first_row:texts.first_row + len(texts)],
+                    *(batch.column(x).slice(texts.first_row, len(texts)) for x in ("doc_id", "key")),
                     pa.array(texts.bounds[1:] - texts.bounds[:-1]), pa.array(sizes),
                     pa.array(_set_ids(values, sizes)),
                     list_column(bands[sizes > 0].ravel(), np.where(sizes > 0, BANDS, 0), pa.int64())],
-                    ["doc_id", "n_bytes", "n_shingles", "set_id", "bands"])
+                    ["doc_id", "key", "n_bytes", "n_shingles", "set_id", "bands"])
     return run
 
 
@@ -118,17 +119,18 @@ def _verify(width: int, percent: int):
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
-    """``doc_id, n_shingles, set_id, component`` for each row of ``docs``.
+    """``doc_id, key, n_shingles, set_id, component`` for each row of ``docs``.
 
     Two texts are linked if their sets of ``width``-word shingles have a
     Jaccard similarity of at least ``percent`` / 100; rows connected by links
     share ``component``. Texts with equal sets are linked; a text without words
-    (or null) is linked with nothing and its ``component`` is null. Reads the
-    columns ``doc_id`` and ``text``; repeated and null ids are allowed.
+    (or null) is linked with nothing and its ``component`` is null. ``key`` is
+    the text's :func:`text_key`. Reads the columns ``doc_id`` and ``text``;
+    repeated and null ids are allowed.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_key(F.col("text")).alias("key"))
     described = saved(docs.mapInArrow(_describe(width), (
-        "doc_id long, n_bytes long, n_shingles long, set_id long, bands array<long>")), "sketches")
+        "doc_id long, key long, n_bytes long, n_shingles long, set_id long, bands array<long>")), "sketches")
     bands = described.select("set_id", F.explode("bands").alias("band"))
     shared = saved(bands.groupBy("band").agg(F.min("set_id").alias("low"), F.max("set_id").alias("top"))
                    .where("low <> top").select("band", "low"), "buckets")
@@ -137,7 +139,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     clusters = components(near).withColumnsRenamed({"node": "set_id", "component": "cluster"})
     # One document stands for all with the same set.
     members = described.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "n_bytes")).alias("doc")).select("set_id", "doc.*") \
+        F.min(F.struct("doc_id", "key", "n_bytes")).alias("doc")).select("set_id", "doc.*") \
         .join(clusters, "set_id")
     members = saved(members, "members")
     blocks = saved(members.groupBy("cluster").agg(F.greatest(
@@ -145,10 +147,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
         .cast("int").alias("blocks")), "blocks")
     members = (members.join(blocks, "cluster")
                .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")))
-    texts = docs.groupBy("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).alias("n_bytes")) \
-        .agg(F.first("text").alias("text"))
-    pairs = (texts.join(members, (texts.doc_id.eqNullSafe(members.doc_id))
-                        & (texts.n_bytes == members.n_bytes))
+    texts = docs.groupBy("key").agg(F.first("text").alias("text"))
+    pairs = (texts.join(members.drop("doc_id"), "key")
              .select("cluster", "block", "set_id", "text", F.explode(
                  F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("cluster", "set_id", "text", (
@@ -157,12 +157,29 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     links = (pairs.repartition("cluster", "pair").sortWithinPartitions("cluster", "pair")
              .mapInArrow(_verify(width, percent), "a long, b long"))
     joined = components(saved(links, "links")).withColumnRenamed("node", "set_id")
-    return described.select("doc_id", "n_shingles", "set_id").join(joined, "set_id", "left").select(
-        "doc_id", "n_shingles", "set_id",
+    return described.select("doc_id", "key", "n_shingles", "set_id").join(joined, "set_id", "left").select(
+        "doc_id", "key", "n_shingles", "set_id",
         F.when(F.col("n_shingles") > 0, F.coalesce("component", F.xxhash64(F.lit(17), "set_id")))
         .alias("component"))
 
 
+def without_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
+    """``docs`` with one row of each group of near copies: the one with the smallest ``doc_id``.
+
+    Texts without words stay. All columns stay as they are. Rows with the same
+    id and text count as one.
+    """
+    rows = near_duplicates(docs, percent, width)
+    own = F.struct("doc_id", "key")
+    kept = saved(rows.where("component is not null").groupBy("component").agg(F.min(own).alias("row"))
+                 .select("row.*").union(rows.where("component is null").select("doc_id", "key").distinct())
+                 .select(F.col("doc_id").alias("_id"), F.col("key").alias("_key")), "kept")
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
+                        text_key(F.col("text")).alias("key"))
+    return (keyed.join(kept, (keyed.key == kept._key) & keyed.id.eqNullSafe(kept._id))
+            .dropDuplicates(["_key", "_id"]).select("row.*"))
+
+
 def near_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep.
 
