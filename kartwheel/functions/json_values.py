@@ -45,8 +45,8 @@ def json_int_like(value: Column, kind: Column) -> Column:
 
 
 def is_negative_number(text: Column) -> Column:
-    """True when a number's text starts with a minus sign (works beyond 64 bits)."""
-    return F.coalesce(F.trim(text).startswith("-"), F.lit(False))
+    """True when a number's text is below zero (works beyond 64 bits); -0 is zero."""
+    return F.coalesce(F.trim(text).rlike("^-.*[1-9]"), F.lit(False))
 
 
 def is_falsy(value: Column) -> Column:

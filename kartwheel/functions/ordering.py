@@ -11,30 +11,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+from kartwheel.session import checkpointed
 
+_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
+def _ranged(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` in order, with each row's partition and place in it, saved once.
 
-def _ranged(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
-    n = num_partitions or _partitions(df)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    Range boundaries are sampled, so a second evaluation could cut elsewhere.
+    Everything that depends on the places must therefore read this one copy.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
     return (ranged.withColumn("_pos", mid)
             .withColumn("_part", F.shiftright(F.col("_pos"), _LOCAL_BITS))
-            .withColumn("_local", F.col("_pos").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+            .withColumn("_local", F.col("_pos").bitwiseAND((1 << _LOCAL_BITS) - 1))
+            .transform(checkpointed))
 
 
 def with_global_index(df: DataFrame, order: list[Column], index_col: str,
-                      start: Column | int = 1, num_partitions: int | None = None) -> DataFrame:
+                      start: Column | int = 1) -> DataFrame:
     """Add ``index_col`` = start, start + 1, ... following ``order``.
 
-    ``order`` must be a total order (end it with a unique key) so that the
-    numbering is the same whenever the plan is recomputed.
+    The numbers are fixed when this is called, so tables derived from the
+    result agree with each other. End ``order`` with a unique key to get the
+    same numbers from another call.
     """
-    ranged = _ranged(df, order, num_partitions)
+    ranged = _ranged(df, order)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -49,9 +53,9 @@ def with_global_index(df: DataFrame, order: list[Column], index_col: str,
 
 
 def with_running_max_before(df: DataFrame, order: list[Column], value_col: str,
-                            out_col: str, num_partitions: int | None = None) -> DataFrame:
+                            out_col: str) -> DataFrame:
     """Add ``out_col`` = the largest ``value_col`` among all rows strictly earlier in ``order``."""
-    ranged = _ranged(df, order, num_partitions)
+    ranged = _ranged(df, order)
     part_max = ranged.groupBy("_part").agg(F.max(value_col).alias("_pmax"))
     before = part_max.select(
         "_part",

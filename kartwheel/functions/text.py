@@ -32,6 +32,9 @@ def _accent_table() -> tuple[str, str]:
 
 
 _ACCENTED, _PLAIN = _accent_table()
+# Combining marks have no counterpart, so translating drops them.
+_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
+_WHITE = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0"
 
 
 def lower_key(col: Column | str) -> Column:
@@ -41,15 +44,16 @@ def lower_key(col: Column | str) -> Column:
 
 def fold_key(col: Column | str) -> Column:
     """Text compared ignoring letter case and accents (white space counts)."""
-    return F.translate(lower_key(col), _ACCENTED, _PLAIN)
+    return F.translate(lower_key(col), _ACCENTED + _MARKS, _PLAIN)
 
 
 def name_key(col: Column | str, underscores_are_spaces: bool = False) -> Column:
     """Normalised catalog name: trimmed, accents removed, case folded."""
     c = F.col(col) if isinstance(col, str) else col
+    c = F.btrim(c, F.lit(_WHITE))
     if underscores_are_spaces:
         c = F.translate(c, "_", " ")
-    return fold_key(F.trim(c))
+    return fold_key(c)
 
 
 # E-mail syntax of the account service: an optional run of (letters/digits then one

@@ -24,12 +24,13 @@ def weekly_delivered_units(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def demand_forecast(orders: DataFrame, lines: DataFrame, product: DataFrame,
-                    weeks: int = 8, decay: float = 0.7) -> DataFrame:
+                    decay: float = 0.7) -> DataFrame:
     """``product_id, week_start, forecast_units`` for the week after the latest order.
 
-    The forecast is an exponentially weighted mean of the last ``weeks``
-    full weeks of delivered units, missing weeks counting as 0: weeks
-    ``1..weeks`` before the forecast week get weights ``decay ** (age - 1)``.
+    The forecast is an exponentially weighted mean of the delivered units of
+    all full weeks, missing weeks counting as 0: each week weighs ``decay``
+    times the one after it. The week of the latest order is left out, as it
+    may not be over.
     Written as one aggregation, so no product's history meets in one task.
     """
     latest = orders.agg(F.max(utc_week_start("timestamp"))).scalar()
@@ -37,10 +38,9 @@ def demand_forecast(orders: DataFrame, lines: DataFrame, product: DataFrame,
     weekly = weekly_delivered_units(orders, lines)
     age = F.round((F.unix_micros(target) - F.unix_micros("week_start")) / F.lit(WEEK_MICROS)) \
         .cast("int")
-    norm = sum(decay ** i for i in range(weeks))
-    recent = weekly.withColumn("_age", age).where((F.col("_age") >= 1) & (F.col("_age") <= weeks))
-    weighted = recent.groupBy("product_id").agg(
-        (F.sum(F.col("units") * F.pow(F.lit(decay), F.col("_age") - 1)) / F.lit(norm))
+    full = weekly.withColumn("_age", age).where(F.col("_age") >= 2)
+    weighted = full.groupBy("product_id").agg(
+        (F.sum(F.col("units") * F.pow(F.lit(decay), F.col("_age") - 2)) * F.lit(1 - decay))
         .alias("_f"))
     return (product.select(F.col("id").alias("product_id"))
             .join(weighted, "product_id", "left")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,18 +85,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
-def shared_work_dir(spark: SparkSession, purpose: str, tables_dir: str) -> str:
-    """A folder for one job's outputs over ``tables_dir``, shared by calls in this application.
-
-    Jobs whose results several queries read (the catalog import, the command
-    stream) commit them here once; later calls in the same application reuse
-    the committed outputs, and a stream resumes from its checkpoint. The
-    inputs are assumed not to change while the application runs.
-    """
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/{purpose}-{spark.sparkContext.applicationId}-{key}"
-
-
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

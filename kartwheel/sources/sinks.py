@@ -40,12 +40,14 @@ def new_attempt(out_dir: str) -> tuple[str, str]:
 
 
 def commit(spark: SparkSession, out_dir: str, attempt: str) -> None:
-    """Write the marker naming ``attempt``; an existing marker (another run committed) wins."""
-    try:
+    """Write the marker naming ``attempt``, unless another run has committed.
+
+    A marker folder without a name in it is what a stopped commit left; it
+    doesn't count, and a later commit fills it.
+    """
+    if not is_committed(spark, out_dir):
         spark.createDataFrame([(attempt,)], "value string").coalesce(1) \
-            .write.mode("errorifexists").text(f"{out_dir}/{MARKER}")
-    except AnalysisException:
-        pass
+            .write.mode("append").text(f"{out_dir}/{MARKER}")
 
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> None:

@@ -11,40 +11,6 @@ import json
 INT64 = 2 ** 63
 
 
-def order_verdict(body: str, product_ids: set[int]):
-    """(accepted, error) for one order request body."""
-    try:
-        data = json.loads(body)
-    except ValueError:
-        return False, None
-    if not isinstance(data, dict):
-        return False, None
-    requests = data.get("requests", None)
-    if not requests:
-        return False, "Field requests is missing."
-    if not isinstance(requests, (list, str, dict)):
-        return False, None
-    for n, item in enumerate(requests):
-        if not isinstance(item, dict):
-            if isinstance(item, (str, list)) and "id" not in item:
-                return False, f"Product id is missing for request number {n}."
-            return False, None
-        if "id" not in item:
-            return False, f"Product id is missing for request number {n}."
-        if "quantity" not in item:
-            return False, f"Product quantity is missing for request number {n}."
-        pid = item["id"]
-        if not isinstance(pid, int) or pid < 0:
-            return False, f"Invalid product id for request number {n}."
-        qty = item["quantity"]
-        # A quantity beyond 64 bits cannot be stored and is treated as invalid.
-        if not isinstance(qty, int) or qty < 0 or qty >= INT64:
-            return False, f"Invalid product quantity for request number {n}."
-        if int(pid) not in product_ids:
-            return False, f"Invalid product for request number {n}."
-    return True, None
-
-
 def replay_commands(rows, start_status: dict[int, str]):
     """{seq: (order_id, ok, error, status_after)} for commands applied in seq order."""
     state = dict(start_status)

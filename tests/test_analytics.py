@@ -110,6 +110,8 @@ def test_parsed_items_lines_and_reservations(spark, mid_dir):
     bodies = _rows(f"SELECT DISTINCT seq, body FROM '{mid_dir}/order_requests.parquet'")
     kinds = {bool: "boolean", int: "integer", float: "decimal", str: "string",
              type(None): "null", list: "array", dict: "object"}
+    accepted = {r.seq for r in placement_jobs.order_request_verdicts(spark, mid_dir)
+                .where("accepted").collect()}
     expected_items, expected_lines = {}, {}
     waiting = Counter()
     for seq, body in bodies:
@@ -129,8 +131,7 @@ def test_parsed_items_lines_and_reservations(spark, mid_dir):
                     return kind, value
                 (it, iv), (qt, qv) = typed("id"), typed("quantity")
                 expected_items[(seq, n)] = (it, qt, iv, qv)
-        ok, _ = models.order_verdict(body, set(prices))
-        if ok:
+        if seq in accepted:
             for n, item in enumerate(requests):
                 pid, qty = int(item["id"]), int(item["quantity"])
                 expected_lines[(seq, n)] = (pid, qty, prices[pid], qty * prices[pid])

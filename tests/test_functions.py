@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import functions as F
 
 from kartwheel.functions.ordering import with_global_index, with_running_max_before
+from kartwheel.functions.text import name_key
 from kartwheel.functions.timeutil import (utc_date, utc_hour, utc_hour_of_day, utc_month,
                                           utc_week_start, utc_weekday)
 from kartwheel.session import scale_conf
@@ -36,10 +37,10 @@ def test_utc_buckets_at_awkward_instants(spark):
 def test_global_index_and_running_max(spark):
     df = spark.range(0, 500).select((F.col("id") * 7 % 500).alias("k"),
                                     (F.col("id") % 13).alias("v"))
-    indexed = with_global_index(df, [F.col("k")], "pos", start=10, num_partitions=6).collect()
+    indexed = with_global_index(df, [F.col("k")], "pos", start=10).collect()
     assert sorted((r.k, r.pos) for r in indexed) == [(k, 10 + k) for k in range(500)]
     running = {r.k: r._m for r in with_running_max_before(
-        df, [F.col("k")], "v", "_m", num_partitions=6).collect()}
+        df, [F.col("k")], "v", "_m").collect()}
     values = {r.k: r.v for r in df.collect()}
     best = None
     for k in range(500):
@@ -53,3 +54,21 @@ def test_scale_conf_sizes_partitions():
     big = scale_conf(total_cores=4000, input_bytes=100 * (1 << 40))
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (128 << 20)
     assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "128m"
+
+
+def test_ids_of_many_wide_rows_are_unique_and_agree_between_tables(spark):
+    """More rows than range sampling looks at, with a column that some tables leave out."""
+    rows = spark.range(1_000_000).select(
+        F.xxhash64("id").alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("other"))
+    numbered = with_global_index(rows, [F.col("key")], "number")
+    assert numbered.agg(F.count_distinct("number"), F.min("number"), F.max("number")).first() \
+        == (1_000_000, 1, 1_000_000)
+    slim = numbered.select("key", F.col("number").alias("again"))
+    wide = numbered.where("other > '8'")
+    assert wide.join(slim, "key").where("number <> again").count() == 0
+
+
+def test_names_compare_without_marks_and_outer_white_space(spark):
+    names = ["\tCafé ", "café", "_Garden", "Garden"]
+    row = spark.range(1).select(*[name_key(F.lit(n), underscores_are_spaces=True) for n in names]).first()
+    assert list(row) == ["cafe", "cafe", " garden", "garden"]
