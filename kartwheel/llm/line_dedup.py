@@ -24,9 +24,13 @@ def _lines(text: Column) -> Column:
 
 
 def _mark(line: Column) -> Column:
-    """A line's hash without white space around it; null for an empty line."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return F.when(bare != "", F.xxhash64(bare))
+    """A line's hash without white space around it."""
+    return F.xxhash64(F.btrim(line, F.lit(" \t\r\x0b\x0c")))
+
+
+def _marks(text: Column) -> Column:
+    """The distinct hashes of a text's lines that aren't empty."""
+    return F.array_remove(F.array_distinct(F.transform(_lines(text), _mark)), F.xxhash64(F.lit("")))
 
 
 def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
@@ -34,13 +38,11 @@ def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) ->
 
     Reads ``text`` and the column ``site``; rows without a site count for none.
     """
-    marks = F.array_distinct(F.transform(_lines(F.col("text")), _mark))
     longest = F.array_max(F.transform(_lines(F.col("text")), lambda x: F.struct(
         F.length(x).alias("length"), F.substring(x, 1, 20).alias("beginning"))))
     rows = (docs.where(F.col("text").isNotNull()).select(
         F.col(site).cast("string").alias("site"), F.xxhash64(longest["beginning"]).alias("document"),
-        F.explode(marks).alias("line"))
-            .where(F.col("line").isNotNull() & F.col("site").isNotNull()))
+        F.explode(_marks(F.col("text"))).alias("line")).where(F.col("site").isNotNull()))
     counted = saved(rows.groupBy("line").agg(
         F.count(F.lit(1)).alias("n"),
         F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
@@ -66,14 +68,13 @@ def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
     """
     shared = saved(shared_lines(docs, site, min_sites), "shared")
     key = F.xxhash64("text")
-    found = (docs.select(key.alias("key"), F.explode(F.array_distinct(
-        F.transform(_lines(F.col("text")), _mark))).alias("line"))
+    found = (docs.select(key.alias("key"), F.explode(_marks(F.col("text"))).alias("line"))
         .join(shared, "line").groupBy("key").agg(F.collect_set("line").alias("drop")))
     rows = docs.select(F.struct("*").alias("row"), key.alias("key")) \
         .join(saved(found, "found"), "key", "left") \
         .withColumn("lines", _lines(F.col("row.text")))
     kept = F.when(F.col("drop").isNull(), F.col("lines")).otherwise(F.filter(
-        "lines", lambda x: ~F.coalesce(F.array_contains("drop", _mark(x)), F.lit(False))))
+        "lines", lambda x: ~F.array_contains("drop", _mark(x))))
     total = F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines"))
     same = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
     return rows.withColumn("kept", kept).select(
