@@ -31,8 +31,9 @@ def _mark(line: Column) -> Column:
 def _marks(text: Column) -> Column:
     """The distinct hashes of a text's lines that aren't empty.
 
-    Explode them with ``explode_outer``: for ``explode``, Spark adds filters that
-    compute them two more times.
+    Select them first and explode them in a second step with ``explode_outer``:
+    what stands beside an ``explode`` is computed for each line, and for a plain
+    ``explode`` Spark adds filters that compute the hashes two more times.
     """
     return F.array_remove(F.array_distinct(F.transform(_lines(text), _mark)), F.xxhash64(F.lit("")))
 
@@ -46,7 +47,8 @@ def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) ->
         F.length(x).alias("length"), F.substring(x, 1, 20).alias("beginning"))))
     rows = (docs.where(F.col("text").isNotNull()).select(
         F.col(site).cast("string").alias("site"), F.xxhash64(longest["beginning"]).alias("document"),
-        F.explode_outer(_marks(F.col("text"))).alias("line"))
+        _marks(F.col("text")).alias("marks"))
+            .select("site", "document", F.explode_outer("marks").alias("line"))
             .where(F.col("line").isNotNull() & F.col("site").isNotNull()))
     counted = saved(rows.groupBy("line").agg(
         F.count(F.lit(1)).alias("n"),
@@ -73,7 +75,8 @@ def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
     """
     shared = saved(shared_lines(docs, site, min_sites), "shared")
     key = F.xxhash64("text")
-    found = (docs.select(key.alias("key"), F.explode_outer(_marks(F.col("text"))).alias("line"))
+    found = (docs.select(key.alias("key"), _marks(F.col("text")).alias("marks"))
+             .select("key", F.explode_outer("marks").alias("line"))
         .join(shared, "line").groupBy("key").agg(F.collect_set("line").alias("drop")))
     rows = docs.select(F.struct("*").alias("row"), key.alias("key")) \
         .join(saved(found, "found"), "key", "left") \
