@@ -9,10 +9,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+
 from kartwheel.functions.timeutil import (utc_date, utc_hour_of_day, utc_week_start,
                                           utc_weekday)
+from kartwheel.session import checkpointed
 
-WEEK_MICROS = 7 * 86_400_000_000
+DAY_MICROS = 86_400_000_000
+WEEK_MICROS = 7 * DAY_MICROS
 
 
 def weekly_delivered_units(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -48,76 +51,70 @@ def demand_forecast(orders: DataFrame, lines: DataFrame, product: DataFrame,
                     F.coalesce("_f", F.lit(0.0)).alias("forecast_units")))
 
 
-def order_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Features known when an order is placed: size, value, time of day and weekday, plus
-    how many orders the customer placed on earlier days and which share of them completed
-    (as stored now; a customer who confirms deliveries tends to keep doing so).
+def order_features(orders: DataFrame, lines: DataFrame, product: DataFrame,
+                   settle_days: int = 180) -> DataFrame:
+    """What is known of each order when it is placed, as columns :data:`FEATURES`.
 
-    The history is counted per customer and day first, so the running sum
-    over a customer's days has one row per day, however many orders they place.
+    These are its size, value, dearest product, hour and weekday, how many
+    orders the customer placed on earlier days, and which share completed of
+    those placed at least ``settle_days`` earlier; later ones may have completed
+    only after this order was placed. A customer's history is counted per day
+    first, so the running sums have one row a day, however many orders they place.
     """
-    per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_lines"),
-                                              F.sum("quantity").alias("units"),
-                                              F.countDistinct("product_id").alias("n_products"))
-    day = utc_date("timestamp")
-    customer_days = (orders.groupBy(F.lower("email").alias("_c"), day.alias("_d"))
-                     .agg(F.count(F.lit(1)).alias("_n"),
-                          F.count(F.when(F.col("status") == "COMPLETE", 1)).alias("_k")))
-    running = Window.partitionBy("_c").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
-    history = (customer_days
-               .withColumn("earlier_orders", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-               .withColumn("earlier_complete", F.coalesce(F.sum("_k").over(running), F.lit(0))))
-    return (orders.select("id", "status", "timestamp", "price",
-                          F.lower("email").alias("_c"), day.alias("_d"))
-            .join(per_order.withColumnRenamed("order_id", "id"), "id", "left")
-            .join(history.select("_c", "_d", "earlier_orders", "earlier_complete"),
-                  ["_c", "_d"], "left")
-            .select("id", "status", "timestamp",
-                    F.coalesce("n_lines", F.lit(0)).cast("double").alias("n_lines"),
-                    F.coalesce("units", F.lit(0)).cast("double").alias("units"),
-                    F.coalesce("n_products", F.lit(0)).cast("double").alias("n_products"),
-                    F.col("price").alias("price"),
-                    utc_hour_of_day("timestamp").cast("double").alias("hour"),
-                    utc_weekday("timestamp").cast("double").alias("weekday"),
-                    F.coalesce("earlier_orders", F.lit(0)).cast("double").alias("earlier"),
-                    F.coalesce(F.try_divide("earlier_complete", "earlier_orders"), F.lit(0.5))
-                    .alias("earlier_complete_share")))
-
-
-FEATURES = ["n_lines", "units", "n_products", "price", "hour", "weekday", "earlier",
-            "earlier_complete_share"]
-
-
-def completion_model(orders: DataFrame, lines: DataFrame, recent_share: float = 0.1,
-                     validation_share: float = 0.2):
-    """Train on older orders, check on a later slice of them, and score the newest orders.
-
-    Orders are split by time at approximate quantiles: the newest
-    ``recent_share`` are scored (their outcome is not known yet); of the
-    older ones, the latest ``validation_share`` are held out to measure
-    accuracy against always predicting the majority label of training.
-    Returns ``(scored, model, metrics)``; ``scored`` has ``id, timestamp,
-    probability, predicted`` for the newest orders.
+    prices = product.select(F.col("id").alias("product_id"), F.col("price").alias("_price"))
+    per_order = (lines.join(prices, "product_id", "left").groupBy(F.col("order_id").alias("id"))
+                 .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("units"),
+                      F.max("_price").alias("top_price")))
+    customer, day = F.lower("email").alias("_c"), F.unix_date(utc_date("timestamp")).alias("_d")
+    days = orders.groupBy(customer, day).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("status") == "COMPLETE").alias("_k"))
+    by_day = Window.partitionBy("_c").orderBy("_d")
+    placed = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    settled = by_day.rangeBetween(Window.unboundedPreceding, -settle_days)
+    history = days.select("_c", "_d", F.sum("_n").over(placed).alias("earlier"), F.try_divide(
+        F.sum("_k").over(settled), F.sum("_n").over(settled)).alias("complete_share"))
+    known = (orders.select("id", "status", "timestamp", "price", customer, day,
+                           utc_hour_of_day("timestamp").alias("hour"),
+                           utc_weekday("timestamp").alias("weekday"))
+             .join(per_order, "id", "left").join(history, ["_c", "_d"], "left"))
+    return known.select("id", "status", "timestamp", *[
+        F.coalesce(F.col(c).cast("double"), F.lit(0.5 if c == "complete_share" else 0.0)).alias(c)
+        for c in FEATURES])
+
+
+FEATURES = ["n_lines", "units", "top_price", "price", "hour", "weekday", "earlier",
+            "complete_share"]
+
+
+def completion_model(orders: DataFrame, lines: DataFrame, product: DataFrame,
+                     settle_days: int = 180, validation_share: float = 0.2):
+    """Learn from settled orders which orders complete, and score every open one.
+
+    An order is settled once ``settle_days`` have passed up to the latest
+    order: if it hasn't completed by then, it counts as one that won't. The
+    newest ``validation_share`` of settled orders are first held out to measure
+    accuracy against always predicting the majority of the others. Returns
+    ``(scored, model, metrics)``; ``scored`` has ``id, timestamp, probability,
+    predicted``. Raises ``ValueError`` if no order is settled.
     """
-    feats = order_features(orders, lines).withColumn(
-        "label", (F.col("status") == "COMPLETE").cast("double")) \
-        .withColumn("_t", F.unix_micros("timestamp"))
-    newest_cut, = feats.approxQuantile("_t", [1.0 - recent_share], 0.001)
-    older = feats.where(F.col("_t") < newest_cut)
-    newer = feats.where(F.col("_t") >= newest_cut)
-    held_cut, = older.approxQuantile("_t", [1.0 - validation_share], 0.001)
-    train = older.where(F.col("_t") < held_cut)
-    held = older.where(F.col("_t") >= held_cut)
+    feats = order_features(orders, lines, product, settle_days) \
+        .withColumn("label", (F.col("status") == "COMPLETE").cast("double")) \
+        .withColumn("_t", F.unix_micros("timestamp")).transform(checkpointed)
+    latest = feats.agg(F.max("_t")).first()[0]
+    settled = feats.where(F.col("_t") <= (latest or 0) - settle_days * DAY_MICROS)
+    cut = settled.approxQuantile("_t", [1.0 - validation_share], 0.001)
+    if not cut:
+        raise ValueError(f"No order is at least {settle_days} days older than the latest one.")
+    train, held = settled.where(F.col("_t") <= cut[0]), settled.where(F.col("_t") > cut[0])
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01, standardization=True)])
-    model = pipeline.fit(train)
     majority = 1.0 if train.agg(F.avg("label")).first()[0] >= 0.5 else 0.0
-    checked = model.transform(held).agg(
+    checked = pipeline.fit(train).transform(held).agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
         F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("baseline")).first()
-    final = pipeline.fit(older)
-    scored = final.transform(newer).select(
+    final = pipeline.fit(settled)
+    scored = final.transform(feats.where(F.col("status") != "COMPLETE")).select(
         "id", "timestamp", vector_to_array("probability")[1].alias("probability"),
         (F.col("prediction") == 1.0).alias("predicted"))
-    return scored, final, {"accuracy": checked["accuracy"], "baseline": checked["baseline"]}
+    return scored, final, checked.asDict()
