@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kartwheel.operators import insights, reports
+from kartwheel.session import fresh_work_dir
 from kartwheel.sources import sinks
 from kartwheel.sources.tables import Shop
 
@@ -133,16 +134,24 @@ def order_history(spark: SparkSession, tables_dir: str, email: str | None = None
                                  email)
 
 
-def export_order_history(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write one JSON document per customer e-mail, ``{"orders": [...]}`` in order-id order.
+def export_order_history(spark: SparkSession, tables_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Every order as its customer's status document, also written as one document per customer.
 
-    In the committed attempt folder, ``by_customer.jsonl`` holds one line ``{"email": ..., "orders": [...]}`` per
-    lower-cased e-mail, each order as the customer's status document;
-    ``documents.parquet`` holds ``email, orders, document``, which is returned.
+    The committed attempt folder below ``out_dir`` (by default a new folder
+    below the checkpoint folder) holds ``orders.parquet``, which is returned;
+    ``documents.parquet`` with ``email, orders, document``, where a document is
+    ``{"orders": [...]}`` in order-id order for a lower-cased e-mail; and
+    ``by_customer.jsonl`` with one line ``{"email": ..., "orders": [...]}`` each.
     A customer's document is assembled in one task, so its size follows that
     customer's order count.
     """
-    history = order_history(spark, tables_dir)
+    out_dir = out_dir or fresh_work_dir(spark, "order-history")
+    if sinks.is_committed(spark, out_dir):
+        return sinks.read_output(spark, out_dir, "orders")
+    attempt, path = sinks.new_attempt(out_dir)
+    order_history(spark, tables_dir).write.mode("errorifexists").parquet(f"{path}/orders.parquet")
+    history = spark.read.parquet(f"{path}/orders.parquet")
     element = F.struct(
         F.col("order_id"),
         F.struct(F.col("products"), F.col("price"), F.col("status"),
@@ -156,14 +165,11 @@ def export_order_history(spark: SparkSession, tables_dir: str, out_dir: str) ->
                           F.to_json(F.struct(F.col("_docs").alias("orders"))).alias("document"),
                           F.to_json(F.struct("email", F.col("_docs").alias("orders")))
                           .alias("_line"))
-    if not sinks.is_committed(spark, out_dir):
-        attempt, path = sinks.new_attempt(out_dir)
-        docs.write.mode("errorifexists").parquet(f"{path}/documents.parquet")
-        written = spark.read.parquet(f"{path}/documents.parquet")
-        written.select(F.col("_line").alias("value")).write.mode("errorifexists") \
-            .text(f"{path}/by_customer.jsonl")
-        sinks.commit(spark, out_dir, attempt)
-    return sinks.read_output(spark, out_dir, "documents").drop("_line")
+    docs.drop("_line").write.mode("errorifexists").parquet(f"{path}/documents.parquet")
+    docs.select(F.col("_line").alias("value")).write.mode("errorifexists") \
+        .text(f"{path}/by_customer.jsonl")
+    sinks.commit(spark, out_dir, attempt)
+    return sinks.read_output(spark, out_dir, "orders")
 
 
 def empty_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import json
 from kartwheel.plans import account_jobs, reports
 from kartwheel.session import fresh_work_dir
 from kartwheel.sources import sinks
-from tests.conftest import duck_rows
+from tests.conftest import assert_same_rows, duck_rows
 
 
 def test_registration_writes_accepted_rows_once(spark, mid_dir):
@@ -80,7 +80,9 @@ def test_ingest_and_dedup_write_clean_tables(spark, odd_dir):
 def test_order_history_documents(spark, small_dir):
     from kartwheel.plans import order_jobs
     out = fresh_work_dir(spark, "history-export-test")
-    docs = order_jobs.export_order_history(spark, small_dir, out).collect()
+    orders = order_jobs.export_order_history(spark, small_dir, out)
+    assert_same_rows(orders.collect(), duck_rows(small_dir, order_jobs.ORDER_HISTORY_SQL))
+    docs = sinks.read_output(spark, out, "documents").collect()
     per_email = {e.lower(): n for e, n in duck_rows(
         small_dir, "SELECT LOWER(email), COUNT(*) FROM shop_orders GROUP BY 1")}
     assert {d.email: d.orders for d in docs} == per_email
