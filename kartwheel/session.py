@@ -18,9 +18,11 @@ RECOMMENDED_CONF = {
 }
 
 
-def scale_conf(total_cores: int, input_bytes: int) -> dict[str, str]:
-    """Partitioning settings for a cluster of ``total_cores`` reading about ``input_bytes``.
+def scale_conf(total_cores: int, shuffled_bytes: int) -> dict[str, str]:
+    """Partitioning settings for a cluster whose largest shuffle moves ``shuffled_bytes``.
 
+    That is what is left of the input after filters, column pruning and partial
+    aggregation, as the job's "shuffle write" figure shows it.
     Shuffles start with enough partitions for about 128 MB each (at least
     three waves of tasks) and adaptive execution coalesces them down to
     128 MB after measuring; scans read 256 MB splits; a join partition is
@@ -31,7 +33,7 @@ def scale_conf(total_cores: int, input_bytes: int) -> dict[str, str]:
     first start, as a checkpoint keeps its store type.
     """
     target = 128 * 1024 * 1024
-    partitions = max(3 * total_cores, -(-input_bytes // target))
+    partitions = max(3 * total_cores, -(-shuffled_bytes // target))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),

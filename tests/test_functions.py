@@ -49,10 +49,10 @@ def test_global_index_and_running_max(spark):
 
 
 def test_scale_conf_sizes_partitions():
-    small = scale_conf(total_cores=8, input_bytes=1 << 20)
+    small = scale_conf(total_cores=8, shuffled_bytes=1 << 20)
     assert small["spark.sql.shuffle.partitions"] == "24"
-    big = scale_conf(total_cores=4000, input_bytes=100 * (1 << 40))
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (128 << 20)
+    big = scale_conf(total_cores=4000, shuffled_bytes=2 * (1 << 40))
+    assert int(big["spark.sql.shuffle.partitions"]) == 2 * (1 << 40) // (128 << 20)
     assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "128m"
 
 
