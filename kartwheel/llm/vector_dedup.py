@@ -8,6 +8,7 @@ allows the wanted cosine are computed exactly, in double precision.
 Pairs to estimate share the signs of one of several further rotations. Their
 number follows from the number of vectors, so that buckets stay small, and the
 wanted recall. A bucket with many vectors is compared in pairs of blocks.
+Equal vectors count as one with so many copies, and are never compared.
 """
 
 from __future__ import annotations
@@ -71,10 +72,10 @@ def _encode(bits: int, tables: int):
                     signs = signs[:, bits:]
                 codes = np.stack(codes, axis=1) if len(raw) else np.zeros((0, tables), np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    *(batch.column(x).take(pa.array(rows)) for x in ("row", "label")),
+                    *(batch.column(x).take(pa.array(rows)) for x in ("row", "label", "copies")),
                     list_column(raw.ravel(), np.full(len(raw), size), pa.float64()),
                     list_column(codes.ravel(), np.full(len(raw), tables), pa.int64())],
-                    ["row", "label", "vector", "codes"])
+                    ["row", "label", "copies", "vector", "codes"])
     return run
 
 
@@ -127,7 +128,10 @@ def _compare(cosine: float):
                 if (lower == label).all():
                     break
                 label = lower
-            links = np.bincount(np.concatenate([i, j]).astype(int), minlength=n)
+            copies = table["copies"].to_numpy()
+            links = np.zeros(n, np.int64)
+            np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
             some = links > 0
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row[some]), pa.array(row[label[some]]), pa.array(links[some])], ["a", "b", "n"])
@@ -143,13 +147,20 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     length are not linked. ``component_id`` is the smallest ``vec_id`` that
     links reach. Rows that share an id are linked as rows of their own.
     """
+    # A hash skips null components, so they are marked first.
+    same = F.when(F.col("label").isNotNull() & F.col("embedding").isNotNull(), F.xxhash64(
+        "label", F.transform("embedding", lambda x: F.coalesce(x, F.lit(float("nan"))))))
     rows = saved(vectors.select(F.monotonically_increasing_id().alias("row"),
-                                F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding"), "vectors")
-    bits, tables = tables_for(rows.count(), cosine)
-    encoded = saved(rows.where(F.col("label").isNotNull() & F.col("embedding").isNotNull())
-                    .select("row", F.xxhash64("label").alias("label"), "embedding")
-                    .mapInArrow(_encode(bits, tables),
-                                "row long, label long, vector array<double>, codes array<long>"), "codes")
+                                F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding",
+                                same.alias("same")), "vectors")
+    # One row stands for all with the same label and vector.
+    classes = saved(rows.where("same is not null").groupBy("same")
+                    .agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies")), "classes")
+    bits, tables = tables_for(classes.count(), cosine)
+    encoded = saved(rows.drop("same").join(classes, "row")
+                    .select("row", F.xxhash64("label").alias("label"), "copies", "embedding")
+                    .mapInArrow(_encode(bits, tables), (
+                        "row long, label long, copies long, vector array<double>, codes array<long>")), "codes")
     places = encoded.select("row", "label", F.posexplode("codes").alias("place", "code")) \
         .select("row", "place", F.xxhash64("label", "place", "code").alias("bucket"))
     crowded = saved(places.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -164,13 +175,16 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         return F.least(a, b).cast("long") * (1 << 31) + F.greatest(a, b)
 
     met = met.select("bucket", numbered("block", "other").alias("pair"), "row", "place", "block",
-                     numbered("block", "block").alias("low"), "vector", "codes")
+                     numbered("block", "block").alias("low"), "copies", "vector", "codes")
     links = saved(met.repartition("bucket", "pair").sortWithinPartitions("bucket", "pair")
                   .mapInArrow(_compare(cosine), "a long, b long, n long"), "links")
     counts = links.groupBy("a").agg(F.sum("n").alias("n_links"))
     groups = components(links.select("a", "b")).join(counts, F.col("node") == F.col("a")) \
         .select(F.col("node").alias("row"), "n_links", "component")
-    named = saved(rows.select("row", "vec_id").join(groups, "row", "left"), "named")
+    groups = (encoded.select("row").join(classes, "row").join(groups, "row", "left").select(
+        "same", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", F.xxhash64(F.lit(17), "row")).alias("component")))
+    named = saved(rows.select("same", "vec_id").join(groups, "same", "left"), "named")
     first = saved(named.where("component is not null").groupBy("component")
                   .agg(F.min("vec_id").alias("first_id")), "first")
     group = F.coalesce("first_id", "vec_id")
