@@ -244,9 +244,9 @@ def repeats(docs: DataFrame, width: int, core: int, by_word: bool, matcher: Matc
         stretches.repartition("anchor", "deal").sortWithinPartitions("anchor", "deal")
         .mapInArrow(_match(width, by_word, matcher), "key long, first int, n int, print long"),
         "runs")
-    across = (matched.where("print is not null").groupBy("print")
-              .agg(F.collect_list(F.struct("key", "first", "n")).alias("at"))
-              .where(F.size("at") > 1).select(F.explode("at").alias("at")).select("at.*"))
+    shown = matched.where("print is not null")
+    several = shown.groupBy("print").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    across = shown.join(several, "print", "left_semi").select("key", "first", "n")
     runs = (matched.where("print is null").select("key", "first", "n").union(across)
             .groupBy("key").agg(F.collect_list(F.struct("first", "n")).alias("runs")))
     # A text that has a copy repeats as a whole, if it is long enough for a window.
