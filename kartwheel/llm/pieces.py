@@ -181,7 +181,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
 
 
 def decode(rows: DataFrame, model: str) -> DataFrame:
-    """``row, text`` for ``row, ids`` as :func:`encode` returns them; no ids are an empty text."""
+    """``row, ids, text`` for ``row, ids`` as :func:`encode` returns them; no ids are an empty text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw = Vocabulary(model).raw
         for batch in batches:
@@ -191,10 +191,10 @@ def decode(rows: DataFrame, model: str) -> DataFrame:
                 counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
                 data, bounds = decoded(column.flatten().to_numpy(), counts, raw)
                 yield pa.RecordBatch.from_arrays(
-                    [some.column("row"), binary_column(data, bounds).cast(pa.string())], ["row", "text"])
+                    [some.column("row"), column, binary_column(data, bounds).cast(pa.string())], ["row", "ids", "text"])
 
     return rows.select("row", "ids").mapInArrow(
-        run, f"row {rows.schema['row'].dataType.simpleString()}, text string")
+        run, f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>, text string")
 
 
 def piece_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,7 +202,7 @@ def piece_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select(
         "doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("before"))
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    ids = encode(docs, model).select(F.struct("row.doc_id", "row.before", "ids").alias("row"), "ids")
+    ids = encode(docs, model).select(F.struct("row.doc_id", "row.before").alias("row"), "ids")
     return decode(ids, model).select(
-        "row.doc_id", F.size("row.ids").cast("long").alias("n_ids"), "row.ids",
+        "row.doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
         (F.xxhash64("text") == F.col("row.before")).alias("exact"))
