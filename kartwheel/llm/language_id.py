@@ -54,7 +54,7 @@ def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     letter = np.concatenate([[0], np.insert(letter, new, 0), [0]]).astype(np.int32)
     owner = np.concatenate([owner[:1], np.insert(owner, new, owner[new]), owner[-1:]])
     gram = (letter[:-2] * LETTERS + letter[1:-1]) * LETTERS + letter[2:]
-    inside = (letter[1:-1] > 0) & (owner[1:-1] == owner[1:-1])
+    inside = letter[1:-1] > 0
     return gram[inside], owner[1:-1][inside]
 
 
