@@ -16,8 +16,11 @@ from kartwheel.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language: those without any letters go."""
-    found = with_language(docs, *prototypes(docs), carry=docs.columns)
+    """Documents in a language: those without any letters go. Without any labels to learn from, all stay."""
+    names, table = prototypes(docs)
+    if not names:
+        return docs
+    found = with_language(docs, names, table, carry=docs.columns)
     return found.where(found.lang_pred != UNKNOWN).select(*docs.columns)
 
 
@@ -27,8 +30,8 @@ def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return without_near_duplicates(docs)
+    """One document of each group of near copies: texts that share at least 80 % of their shingles."""
+    return without_near_duplicates(docs, percent=80)
 
 
 def own_phrases(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
