@@ -41,7 +41,7 @@ def own_phrases(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 2048 tokens."""
-    return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [

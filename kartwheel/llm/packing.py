@@ -14,12 +14,14 @@ to all pieces in parallel. It follows linear grouping:
 
 from __future__ import annotations
 
-import base64
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,22 +35,64 @@ from kartwheel.sources.tables import table_path
 GROUPS = 2048  # groups of large pieces; more groups round lengths up by less
 SMALL = 16  # pieces up to 1/16 of a sequence are small
 
-# How the byte-level vocabulary splits text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORDS = 400_000  # a worker keeps the ids of up to twice as many words
 
+# Settings of a byte-level tokenizer that encodes a word the same in any text.
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+# A space between white space, or at the end after some: it may belong to a longer run.
+RUN = re.compile(r"\s (?!\S)")
 
-def load_tokenizer(path: str):
-    """The encoder of a file of byte-pair ranks."""
-    import tiktoken
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+class _Words(dict):
+    """The ids of a space and a word, found when first asked for. Words not used for long are forgotten."""
+
+    def __init__(self, ids: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.ids = ids
+        self.earlier: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.earlier.get(word) or self.ids(" " + word)
+        if len(word) <= 50:
+            if len(self) >= WORDS:
+                self.earlier = self.copy()
+                self.clear()
+            self[word] = found
+        return found
+
+
+@cache
+def load_encoder(path: str) -> Callable[[str], bytes]:
+    """What gives a text's token ids, four bytes each, as the tokenizer stored in ``path`` does.
+
+    A byte-level tokenizer splits text before a space that follows or precedes
+    a word, so each word is encoded once. Texts with longer runs of white space
+    or with special tokens are encoded as a whole.
+    """
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(path)
+    settings = json.loads(tokenizer.to_str())
+    special = [x["content"] for x in settings["added_tokens"]]
+    by_word = BYTE_LEVEL.items() <= (settings["pre_tokenizer"] or {}).items() and not any(
+        settings[x] for x in ("normalizer", "post_processor", "truncation", "padding"))
+
+    def whole(text: str) -> bytes:
+        return np.array(tokenizer.encode(text).ids, dtype="<u4").tobytes()
+
+    words = _Words(whole)
+
+    def encode(text: str) -> bytes:
+        if not by_word or RUN.search(text) or any(x in text for x in special):
+            return whole(text)
+        first, *rest = text.split(" ")
+        return whole(first) + b"".join(map(words.__getitem__, rest))
+    return encode
 
 
 def _pieces(path: str, capacity: int):
     """Tokenise, cut what is longer than a sequence, and number equal lengths within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(path).encode_ordinary
+        encode = load_encoder(path)
         part = TaskContext.get().partitionId()
         seen: Counter[int] = Counter()
         for batch in batches:
@@ -57,7 +101,7 @@ def _pieces(path: str, capacity: int):
                 some = batch.slice(low, 512)
                 for doc_id, text in zip(some.column("doc_id").to_pylist(),
                                         some.column("text").to_pylist()):
-                    ids = np.array([*encode(text or ""), 0], dtype="<u4")
+                    ids = np.frombuffer(encode(text or "") + bytes(4), dtype="<u4")
                     start, length = 0, (len(ids) - 1) % capacity + 1
                     piece = 0
                     while start < len(ids):
@@ -199,8 +243,9 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     A document is the token ids of ``text`` (null: none) and an id 0 at its
     end. One longer than ``capacity`` is cut into pieces of that length, of
     which the first may be shorter. The pieces of a sequence follow each other
-    from offset 0 without gaps. ``tokenizer`` is a file of byte-pair ranks
-    that every executor can open. Null and repeated ids are kept as they are.
+    from offset 0 without gaps. ``tokenizer`` is a JSON file of the
+    tokenizers library that every executor can open; the names of its special
+    tokens in a text become those tokens. Null and repeated ids are kept as they are.
     """
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
     pieces = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
@@ -220,4 +265,4 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token sequences of 2048 ids: where each piece of each document goes."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
