@@ -5,8 +5,8 @@ a linear scan finds the run of blocks with the largest sum. How much a word
 counts depends on the labels around it (element names, classes, ids). These
 weights are learnt from pages that mark their main text with an ``article`` or
 ``main`` element, and so also judge pages without such marks. Page furniture
-that its element or class names as such is left out beforehand, also inside
-the region.
+that its element or class names as such is left out beforehand, also inside the region, unless the main text is in it: a form can go around a
+whole page.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements that go on within a block of text.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark
     q s samp small span strike strong sub sup time tt u var wbr""".split())
-# Elements and words in class, id or role that name page furniture.
+# Elements and whole names in class, id or role that name page furniture.
 FURNITURE = frozenset("nav footer aside form menu dialog button fieldset".split())
 NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
     comments consent cookie cookies disclaimer disqus footer gdpr masthead menu modal nav navbar navigation
@@ -56,29 +56,72 @@ class Block:
     tags: int
     labels: tuple[str, ...]
     marked: bool
+    inside: tuple[int, ...] = ()  # furniture around it, outermost first
     words: int = field(init=False)
 
     def __post_init__(self) -> None:
         self.words = len(self.text.split())
 
 
+def _without_furniture(found: list[Block]) -> list[Block]:
+    """Leave out blocks in furniture, except in what holds the main text.
+
+    That is furniture with most of the page's words, or with more marked words
+    than there are words outside, as long as no marked text lies outside.
+    """
+    whole = sum(x.words for x in found)
+    opened: set[int] = set()
+    while True:
+        outside, words, marked = [], Counter(), Counter()
+        for x in found:
+            around = next((i for i in x.inside if i not in opened), None)
+            if around is None:
+                outside.append(x)
+            else:
+                words[around] += x.words
+                marked[around] += x.words * x.marked
+        rest = sum(x.words for x in outside)
+        most = max(words, key=lambda i: (marked[i], words[i]), default=None)
+        if most is None or any(x.marked and x.text for x in outside) \
+                or words[most] * 2 <= whole and marked[most] <= rest:
+            break
+        opened.add(most)
+    out, tags = [], 0
+    kept = {id(x) for x in outside}
+    for x in found:
+        tags += x.tags
+        if x.text and id(x) in kept:
+            x.tags, tags = tags, 0
+            out.append(x)
+    return out
+
+
 def blocks(page: str) -> list[Block]:
     """Blocks of text in page order, without page furniture. Unclosed elements are allowed."""
     page = HIDDEN.sub(lambda m: "" if m[0].startswith("<!") else "<wbr>", page)
-    stack: list[tuple[str, bool, bool, tuple[str, ...]]] = []  # name, furniture, marked, labels
+    # Name, whether it is furniture within a line, furniture around, marked, labels.
+    stack: list[tuple[str, bool, tuple[int, ...], bool, tuple[str, ...]]] = []
+    top = ("", False, (), False, ())
     out: list[Block] = []
     parts: list[str] = []
-    tags, end = 0, 0
+    tags, end, n_furniture = 0, 0, 0
 
     def flush() -> None:
         nonlocal tags
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, _, marked, labels = stack[-1] if stack else ("", False, False, ())
-            out.append(Block(text, tags, labels, marked))
+            _, _, inside, marked, labels = stack[-1] if stack else top
+            out.append(Block(text, tags, labels, marked, inside))
             tags = 0
 
+    def leave(inside: tuple[int, ...], own: int = 0) -> None:
+        """Keep the tags so far apart from those that follow, ``own`` of which are counted already."""
+        nonlocal tags
+        if tags > own:
+            out.append(Block("", tags - own, (), False, inside))
+        tags = min(tags, own)
+
     for m in MARKUP.finditer(page):
         dropped = stack and stack[-1][1]
         if not dropped:
@@ -100,31 +143,44 @@ def blocks(page: str) -> list[Block]:
         if m[1]:
             at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if at is not None:
+                inside = stack[-1][2]
                 del stack[at:]
+                if inside != (stack[-1] if stack else top)[2]:
+                    leave(inside)
             continue
         if name in VOID:
             continue
         if name not in INLINE:  # a new block ends an open paragraph and all in it
             at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), None)
             if at is not None and (stack[at][0] == "p" or stack[at][0] == name in ("li", "td", "tr", "dd", "dt")):
+                inside = stack[-1][2]
                 del stack[at:]
-        _, furniture, marked, around = stack[-1] if stack else ("", False, False, ())
+                if inside != (stack[-1] if stack else top)[2]:
+                    leave(inside, 1)
+        _, cut, inside, marked, around = stack[-1] if stack else top
         own = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(m[3])} if m[3] else {}
-        named = set(re.findall("[a-z]+", f"{own.get('class', '')} {own.get('id', '')} {own.get('role', '')}".lower()))
+        names = f"{own.get('class', '')} {own.get('id', '')} {own.get('role', '')}".lower()
+        named, names = set(re.findall("[a-z]+", names)), set(names.split())
         hidden = own.get("aria-hidden") == "true" or "display:none" in own.get("style", "").replace(" ", "") \
             or re.search(r"(?:^|\s)hidden(?:\s|=|$)", m[3]) is not None
-        heading = name == "header" or "header" in named
+        heading = name == "header" or "header" in names
         if name in ("body", "html"):
-            furniture = hidden = heading = False
-            named = set()
-        furniture |= name in FURNITURE or bool(named & NAMES) or hidden or heading and not marked
+            hidden = heading = False
+            named = names = set()
+        if name in FURNITURE or names & NAMES or hidden or heading and not marked:
+            if name in INLINE:
+                cut = True
+            else:
+                leave(inside, 1)
+                n_furniture += 1
+                inside = (*inside, n_furniture)
         marked |= name in ("article", "main") or bool(named & {"main"}) or own.get("itemprop") == "articleBody"
         labels = named or ({name} if name not in ("div", "section", "article", "main", "body", "html") else set())
-        stack.append((name, furniture, marked, (*around, *sorted(labels))[-8:]))
+        stack.append((name, cut, inside, marked, (*around, *sorted(labels))[-8:]))
     if not (stack and stack[-1][1]):
         parts.append(re.sub(r"<[a-zA-Z/!][^>]*\Z", "", page[end:]))
     flush()
-    return out
+    return _without_furniture(out)
 
 
 def learnt_weights(pages: DataFrame, sample: int = SAMPLE) -> dict[str, float]:

@@ -20,6 +20,10 @@ PAGES = {
               "<div class='comments'><p>Nice text, I liked it a lot, really.</p></div></article>",
     "furniture": f"<header><a>Paper</a></header><div class='cookie-notice'><p>We use cookies</p></div>"
                  f"<main>{STORY}</main><div class='sidebar'><p>Read this too</p></div>",
+    "form": f"<body><form action='/'>{MENU}<article>{STORY}</article><footer>About us</footer></form></body>",
+    "plain form": f"<body><form action='/'>{MENU}<div class=text>{STORY}</div><footer>About us</footer></form></body>",
+    "wrapper": f"<div class='has-sidebar no-comments'><div class='content-sidebar-wrap'>{STORY}</div></div>",
+    "named wrapper": f"<div class='sidebar'><main>{STORY}</main></div><div class='comments'><article>Nice</article></div>",
     "scripts": f"<script>var t='</p><p>no';</script><style>p{{}}</style><!-- <p>no --><article>{STORY}"
                "<script>x('<p>')</script></article>",
 }
