@@ -5,7 +5,8 @@ a linear scan finds the run of blocks with the largest sum. How much a word
 counts depends on the labels around it (element names, classes, ids). These
 weights are learnt from pages that mark their main text with an ``article`` or
 ``main`` element, and so also judge pages without such marks. Page furniture
-that its element or class names as such is left out beforehand, also inside the region, unless the main text is in it: a form can go around a
+that its element or class names as such is left out beforehand with its tags,
+also inside the region, unless the main text is in it: a form can go around a
 whole page.
 """
 
@@ -87,10 +88,9 @@ def _without_furniture(found: list[Block]) -> list[Block]:
             break
         opened.add(most)
     out, tags = [], 0
-    kept = {id(x) for x in outside}
-    for x in found:
+    for x in outside:
         tags += x.tags
-        if x.text and id(x) in kept:
+        if x.text:
             x.tags, tags = tags, 0
             out.append(x)
     return out
@@ -127,7 +127,7 @@ def blocks(page: str) -> list[Block]:
         if not dropped:
             parts.append(page[end:m.start()])
         end = m.end()
-        tags += 1
+        tags += not dropped
         if not m[2]:
             continue
         name = m[2].lower()

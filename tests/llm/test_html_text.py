@@ -11,6 +11,7 @@ from kartwheel.llm import html_text
 
 STORY = "<h1>Storm &amp; sea</h1><p>The first  <b>waves</b> came\nat dawn and the boats stayed.<p>By noon it was over."
 TEXT = "Storm & sea\n\nThe first waves came at dawn and the boats stayed.\n\nBy noon it was over."
+HEADING, LAST = STORY.index("<p>"), STORY.rindex("<p>")  # where the heading ends and the last paragraph begins
 MENU = '<nav><ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul></nav>'
 
 PAGES = {
@@ -24,6 +25,8 @@ PAGES = {
     "plain form": f"<body><form action='/'>{MENU}<div class=text>{STORY}</div><footer>About us</footer></form></body>",
     "wrapper": f"<div class='has-sidebar no-comments'><div class='content-sidebar-wrap'>{STORY}</div></div>",
     "named wrapper": f"<div class='sidebar'><main>{STORY}</main></div><div class='comments'><article>Nice</article></div>",
+    "long furniture": f"<article>{STORY[:HEADING]}<nav>{'<ul><li><a href=x>Part</a></li></ul>' * 40}</nav>{STORY[HEADING:LAST]}"
+                      f"<aside>{'<div><b>More</b></div>' * 60}</aside>{STORY[LAST:]}</article>",
     "scripts": f"<script>var t='</p><p>no';</script><style>p{{}}</style><!-- <p>no --><article>{STORY}"
                "<script>x('<p>')</script></article>",
 }
