@@ -139,35 +139,36 @@ def export_order_history(spark: SparkSession, tables_dir: str,
     """Every order as its customer's status document, also written as one document per customer.
 
     The committed attempt folder below ``out_dir`` (by default a new folder
-    below the checkpoint folder) holds ``orders.parquet``, which is returned;
-    ``documents.parquet`` with ``email, orders, document``, where a document is
-    ``{"orders": [...]}`` in order-id order for a lower-cased e-mail; and
-    ``by_customer.jsonl`` with one line ``{"email": ..., "orders": [...]}`` each.
-    A customer's document is assembled in one task, so its size follows that
-    customer's order count.
+    below the checkpoint folder) holds ``orders.parquet``, which is returned,
+    and ``documents.parquet`` with ``email, orders, order_id, text``: one row
+    per order, sorted by lower-cased e-mail and order id. The texts of an
+    e-mail, joined in order-id order, are its document ``{"orders": [...]}``;
+    ``orders`` is how many there are. ``by_customer.json`` has the same as
+    text, a line per order: documents ``{"email": ..., "orders": [...]}``
+    follow each other, and one can go on in the next file. So a customer with
+    very many orders is spread over tasks and files.
     """
     out_dir = out_dir or fresh_work_dir(spark, "order-history")
     if sinks.is_committed(spark, out_dir):
         return sinks.read_output(spark, out_dir, "orders")
     attempt, path = sinks.new_attempt(out_dir)
     order_history(spark, tables_dir).write.mode("errorifexists").parquet(f"{path}/orders.parquet")
-    history = spark.read.parquet(f"{path}/orders.parquet")
-    element = F.struct(
-        F.col("order_id"),
-        F.struct(F.col("products"), F.col("price"), F.col("status"),
-                 F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"))
-        .alias("doc"))
-    grouped = (history.groupBy(F.lower("email").alias("email"))
-               .agg(F.count(F.lit(1)).alias("orders"),
-                    F.array_sort(F.collect_list(element)).alias("_all"))
-               .withColumn("_docs", F.transform("_all", lambda x: x["doc"])))
-    docs = grouped.select("email", "orders",
-                          F.to_json(F.struct(F.col("_docs").alias("orders"))).alias("document"),
-                          F.to_json(F.struct("email", F.col("_docs").alias("orders")))
-                          .alias("_line"))
-    docs.drop("_line").write.mode("errorifexists").parquet(f"{path}/documents.parquet")
-    docs.select(F.col("_line").alias("value")).write.mode("errorifexists") \
-        .text(f"{path}/by_customer.jsonl")
+    history = spark.read.parquet(f"{path}/orders.parquet").withColumn("email", F.lower("email"))
+    ends = history.groupBy("email").agg(F.count(F.lit(1)).alias("orders"),
+                                        F.min("order_id").alias("first"), F.max("order_id").alias("last"))
+    order = F.to_json(F.struct("products", "price", "status", F.date_format(
+        "timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp")))
+    is_first = F.col("order_id") == F.col("first")
+    rest = F.concat(order, F.when(F.col("order_id") == F.col("last"), "]}").otherwise(""))
+    docs = (history.join(ends, "email")
+            .select("email", "orders", "order_id",
+                    F.concat(F.when(is_first, '{"orders":[').otherwise(","), rest).alias("text"))
+            .repartitionByRange("email", "order_id").sortWithinPartitions("email", "order_id"))
+    docs.write.mode("errorifexists").parquet(f"{path}/documents.parquet")
+    email = F.regexp_replace(F.to_json(F.struct("email")), r"\}$", ",")
+    docs.select(F.when(F.col("text").startswith("{"), F.concat(email, F.substring("text", 2, 2**31 - 1)))
+                .otherwise(F.col("text")).alias("value")) \
+        .write.mode("errorifexists").text(f"{path}/by_customer.json")
     sinks.commit(spark, out_dir, attempt)
     return sinks.read_output(spark, out_dir, "orders")
 
