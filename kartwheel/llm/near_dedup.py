@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +26,25 @@ from kartwheel.llm.text_arrays import list_column, mix, random_words, text_block
 from kartwheel.llm.work import components, saved
 from kartwheel.sources.tables import table_path
 
-BANDS, BAND = 24, 7  # sets of similarity 0.85 share a band with a probability over 0.9999
+BAND = 7  # values in a band, at most
+BANDS = 24, 64  # least and, with more than one value in a band, largest number of bands
 BLOCK_SETS, BLOCK_BYTES = 128, 4 << 20  # a block of a cluster: about so many sets and bytes
 
 
+def bands_for(percent: int, miss: float = 1e-4) -> tuple[int, int]:
+    """Number of bands and of values in each.
+
+    Sets of just the wanted similarity share no band with a probability of at
+    most ``miss``; more similar ones are missed far less often.
+    """
+    for size in range(BAND, 0, -1):
+        meet = min(max(percent, 1), 99) ** size / 100 ** size
+        bands = max(BANDS[0], math.ceil(math.log(miss) / math.log1p(-meet)))
+        if bands <= BANDS[1]:
+            break
+    return bands, size
+
+
 def _set_ids(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """One number for each set, whatever the order of its values."""
     totals = np.concatenate([[np.uint64(0)], np.cumsum(mix(values, 3), dtype=np.uint64)])
@@ -36,21 +52,23 @@ def _set_ids(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(totals[ends] - totals[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
-def _describe(width: int):
+def _describe(width: int, percent: int):
+    n_bands, size = bands_for(percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_blocks(batch.column("text")):
                 values, sizes = shingle_sets(texts, width)
-                sketch = sketches(values, sizes, BANDS * BAND).astype(np.uint64)
+                sketch = sketches(values, sizes, n_bands * size).astype(np.uint64)
                 with np.errstate(over="ignore"):
-                    parts = sketch.reshape(-1, BANDS, BAND) * random_words(4, BAND)
+                    parts = sketch.reshape(-1, n_bands, size) * random_words(4, size)
                     bands = mix(parts.sum(axis=2, dtype=np.uint64)
-                                + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+                                + np.arange(n_bands, dtype=np.uint64)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     *(batch.column(x).slice(texts.first_row, len(texts)) for x in ("doc_id", "key")),
                     pa.array(texts.bounds[1:] - texts.bounds[:-1]), pa.array(sizes),
                     pa.array(_set_ids(values, sizes)),
-                    list_column(bands[sizes > 0].ravel(), np.where(sizes > 0, BANDS, 0), pa.int64())],
+                    list_column(bands[sizes > 0].ravel(), np.where(sizes > 0, n_bands, 0), pa.int64())],
                     ["doc_id", "key", "n_bytes", "n_shingles", "set_id", "bands"])
     return run
 
@@ -129,7 +147,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     repeated and null ids are allowed.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_key(F.col("text")).alias("key"))
-    described = saved(docs.mapInArrow(_describe(width), (
+    described = saved(docs.mapInArrow(_describe(width, percent), (
         "doc_id long, key long, n_bytes long, n_shingles long, set_id long, bands array<long>")), "sketches")
     bands = described.select("set_id", F.explode("bands").alias("band"))
     shared = saved(bands.groupBy("band").agg(F.min("set_id").alias("low"), F.max("set_id").alias("top"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from kartwheel.llm import near_dedup
@@ -49,6 +50,12 @@ def test_groups_equal_brute_force(spark, tmp_path, monkeypatch):
         assert (got[i].n_shingles, got[i].component_id, got[i].kept) == (len(x), group[i], group[i] == i)
 
 
+@pytest.mark.parametrize("percent", [30, 50, 80, 85, 95, 100])
+def test_few_similar_sets_share_no_band(percent):
+    bands, size = near_dedup.bands_for(percent)
+    assert (1 - (percent / 100) ** size) ** bands <= 1e-4
+
+
 def test_null_and_repeated_ids(spark):
     text = "a b c d e f g h"
     rows = [(None, text, 1), (4, text, 2), (4, text, 3), (4, "q r s t u v w", 4), (None, None, 5)]
