@@ -71,3 +71,26 @@ def with_running_max_before(df: DataFrame, order: list[Column], value_col: str,
 def ranked(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Positions 1, 2, ... of the rows of ``df`` in ``order`` (a total order)."""
     return with_global_index(df, order, rank_col, start=1)
+
+
+def with_running_sum(df: DataFrame, group: list[str], order: list[Column], value: Column,
+                     before_col: str, total_col: str) -> DataFrame:
+    """Add the sum of ``value`` over earlier rows of the same group, and over its whole group.
+
+    Rows with equal ``group`` columns (nulls are equal) form a group, ordered by
+    ``order``. A group may hold most of the table: its rows stay spread over
+    tasks, and only one row per task and group is summed up in one place.
+    """
+    ranged = _ranged(df.withColumn("_group", F.struct(*group)).withColumn("_value", value),
+                     [F.col("_group"), *order])
+    parts = ranged.groupBy("_part", "_group").agg(F.sum("_value").alias("_sum"))
+    whole = Window.partitionBy("_group")
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", "_group", F.sum("_sum").over(earlier).alias("_before"),
+                           F.sum("_sum").over(whole).alias(total_col))
+    local = Window.partitionBy("_part", "_group").orderBy("_local") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.withColumn("_inside", F.sum("_value").over(local))
+            .join(offsets, ["_part", "_group"])
+            .withColumn(before_col, F.coalesce("_before", F.lit(0)) + F.coalesce("_inside", F.lit(0)))
+            .drop("_pos", "_part", "_local", "_group", "_value", "_inside", "_before"))
