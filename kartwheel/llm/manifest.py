@@ -66,7 +66,7 @@ def _blocks(nodes: DataFrame) -> DataFrame:
                        size.alias("below"))
 
 
-def _leaves(node: Column, steps: Column, size: Column, level: int = DIGITS) -> Column:
+def _leaves(node: Column, steps: Column, size: Column, level: int) -> Column:
     """All nodes at the foot of a block as ``item, hash, steps``; ``steps`` lead from a node to the root."""
     if not level:
         return F.array(F.struct(node["item"].alias("item"), node["hash"].alias("hash"), steps.alias("steps")))
@@ -98,7 +98,7 @@ def _proofs(nodes: DataFrame, above: Callable[[DataFrame], DataFrame]) -> DataFr
     # The way above a block joins its group like one more member.
     whole = blocks.select("tree", "rank", "node", "below").unionByName(way_up, allowMissingColumns=True) \
         .groupBy("tree", "rank").agg(*[F.max(x).alias(x) for x in ("node", "below", "steps", "tops")])
-    return whole.select(F.explode(_leaves(F.col("node"), F.col("steps"), F.col("below"))).alias("leaf"), "tops") \
+    return whole.select(F.explode(_leaves(F.col("node"), F.col("steps"), F.col("below"), DIGITS)).alias("leaf"), "tops") \
         .select("leaf.*", "tops")
 
 
