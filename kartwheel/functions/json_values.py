@@ -28,8 +28,8 @@ def json_type(value: Column, text: Column) -> Column:
             .when(kind == "BOOLEAN", "boolean")
             .when(kind == "VOID", "null")
             .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-            .when(kind.startswith("DECIMAL") & F.coalesce(text.rlike(INTEGER_TEXT), F.lit(False)),
-                  "integer")
+            .when((kind.startswith("DECIMAL") | (kind == "DOUBLE"))  # integers of any length
+                  & F.coalesce(text.rlike(INTEGER_TEXT), F.lit(False)), "integer")
             .otherwise("decimal"))
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kartwheel.functions.ordering import with_global_index
+from kartwheel.functions.ordering import with_global_index, with_running_sum
 from kartwheel.functions.text import (MAX_FIELD_LENGTH, is_blank, lower_key,
                                       valid_email)
 from kartwheel.functions.timeutil import utc_hour
@@ -86,12 +86,12 @@ def login_verdicts(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
     """``seq, accepted, error, account_id`` for each login attempt.
 
     Rules in order: e-mail missing, password missing, e-mail syntax, then a
-    stored account with that e-mail (ignoring case) and exactly that password.
+    stored account with that e-mail (ignoring case) and exactly that password
+    (the one with the smallest id, should several share both).
     """
     logins = attempts.where(F.col("route") == "login").select("seq", "ts", "email", "password")
-    stored = accounts.select(F.col("id").alias("account_id"),
-                             lower_key("email").alias("_skey"),
-                             F.col("password").alias("_stored"))
+    stored = (accounts.groupBy(lower_key("email").alias("_skey"), F.col("password").alias("_stored"))
+              .agg(F.min("id").alias("account_id")))
     matched = (logins.withColumn("_key", lower_key("email"))
                .join(stored, (F.col("_key") == F.col("_skey"))
                      & (F.col("password") == F.col("_stored")), "left"))
@@ -115,12 +115,9 @@ def login_failure_bursts(verdicts: DataFrame, threshold: int = 5) -> DataFrame:
             .where(F.col("failures") >= threshold))
 
 
-def registration_checks(requests: DataFrame) -> DataFrame:
-    """Registration rows with the first failing field rule (``rule_error``), before uniqueness."""
-    routes = F.create_map(*[F.lit(x) for kv in REGISTRATION_ROUTES.items() for x in kv])
-    rows = (requests.where(F.col("route").isin(*REGISTRATION_ROUTES))
-            .withColumn("role", routes[F.col("route")]))
-    error = F.when(is_blank("forename"), "Field forename is missing.") \
+def registration_error() -> Column:
+    """The first field rule that a registration breaks, before its e-mail is looked up."""
+    return F.when(is_blank("forename"), "Field forename is missing.") \
         .when(is_blank("surname"), "Field surname is missing.") \
         .when(is_blank("email"), "Field email is missing.") \
         .when(is_blank("password"), "Field password is missing.") \
@@ -129,7 +126,18 @@ def registration_checks(requests: DataFrame) -> DataFrame:
         .when(~valid_email("email"), "Invalid email.") \
         .when((F.length("password") < 8) | (F.length("password") > MAX_FIELD_LENGTH),
               "Invalid password.")
-    return rows.withColumn("rule_error", error)
+
+
+def registration_role() -> Column:
+    """The role that a registration route gives; null for other routes."""
+    routes = F.create_map(*[F.lit(x) for kv in REGISTRATION_ROUTES.items() for x in kv])
+    return F.try_element_at(routes, F.col("route"))
+
+
+def registration_checks(requests: DataFrame) -> DataFrame:
+    """Registration rows with their ``role`` and the first failing field rule (``rule_error``)."""
+    return (requests.where(F.col("route").isin(*REGISTRATION_ROUTES))
+            .withColumn("role", registration_role()).withColumn("rule_error", registration_error()))
 
 
 def registration_verdicts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -156,18 +164,19 @@ def registration_verdicts(requests: DataFrame, accounts: DataFrame) -> DataFrame
 def account_erasure(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """``seq, ok, error, account_id`` for delete requests applied in order.
 
-    The first delete per e-mail (ignoring case) that names a stored account
-    removes it; every other one finds no account.
+    Each delete removes the stored account with its e-mail (ignoring case);
+    should several share it, the one with the smallest id that is left. When
+    none is left, it finds no account.
     """
-    deletes = requests.where(F.col("route") == "delete").select("seq", "email") \
-        .withColumn("_key", lower_key("email"))
-    stored = accounts.select(F.col("id").alias("_account"), lower_key("email").alias("_key"))
-    first = deletes.groupBy("_key").agg(F.min("seq").alias("_first"))
-    judged = deletes.join(stored, "_key", "left").join(first, "_key", "left")
-    ok = F.col("_account").isNotNull() & (F.col("seq") == F.col("_first"))
-    return judged.select("seq", ok.alias("ok"),
-                         F.when(~ok, F.lit("Unknown user.")).alias("error"),
-                         F.when(ok, F.col("_account")).alias("account_id"))
+    deletes = with_running_sum(
+        requests.where(F.col("route") == "delete").select("seq", "email", lower_key("email").alias("_key")),
+        ["_key"], [F.col("seq")], F.lit(1), "_place", "_deletes")
+    same_email = Window.partitionBy("_key").orderBy("id")
+    stored = (accounts.select("id", lower_key("email").alias("_key"))
+              .select(F.col("id").alias("account_id"), "_key", (F.row_number().over(same_email) - 1).alias("_place")))
+    judged = deletes.join(stored, ["_key", "_place"], "left")
+    ok = F.col("account_id").isNotNull()
+    return judged.select("seq", ok.alias("ok"), F.when(~ok, F.lit("Unknown user.")).alias("error"), "account_id")
 
 
 def access_audit(log: DataFrame, profiles: DataFrame,
@@ -175,13 +184,15 @@ def access_audit(log: DataFrame, profiles: DataFrame,
     """``seq, ts, email, route, allowed``: does the caller hold a role permitted for the route?
 
     Callers are matched by e-mail ignoring case; a null e-mail, an unknown
-    caller or a caller without roles is not allowed. ``policy`` (``route,
+    caller or a caller without roles is not allowed. Accounts that share an
+    e-mail lend the caller all their roles. ``policy`` (``route,
     permitted`` role names) defaults to the shop's route table; it holds one
     row per route, so it is broadcast.
     """
     spark = log.sparkSession
     rules = policy if policy is not None else policy_table(spark)
-    callers = profiles.select(lower_key("email").alias("_key"), "roles")
+    callers = (profiles.groupBy(lower_key("email").alias("_key"))
+               .agg(F.flatten(F.collect_set("roles")).alias("roles")))
     judged = (log.select("seq", "ts", "email", "route")
               .withColumn("_key", lower_key("email"))
               .join(callers, "_key", "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kartwheel.operators import account_log
 from kartwheel.operators import accounts as acc
 from kartwheel.session import fresh_work_dir
 from kartwheel.sources import sinks
@@ -73,14 +74,10 @@ FROM j
 
 ACCOUNT_ERASURE_SQL = """
 WITH d AS (SELECT DISTINCT seq, email FROM auth_requests WHERE route = 'delete'),
-f AS (SELECT LOWER(email) AS k, MIN(seq) AS first_seq FROM d GROUP BY 1),
-j AS (SELECT d.seq, a.id AS acct, f.first_seq FROM d
-      LEFT JOIN accounts a ON LOWER(a.email) = LOWER(d.email)
-      LEFT JOIN f ON f.k = LOWER(d.email))
-SELECT seq, (acct IS NOT NULL AND seq = first_seq) AS ok,
-       CASE WHEN acct IS NOT NULL AND seq = first_seq THEN NULL ELSE 'Unknown user.' END AS error,
-       CASE WHEN acct IS NOT NULL AND seq = first_seq THEN acct END AS account_id
-FROM j
+n AS (SELECT seq, LOWER(email) AS k, ROW_NUMBER() OVER (PARTITION BY LOWER(email) ORDER BY seq) AS place FROM d),
+a AS (SELECT id, LOWER(email) AS k, ROW_NUMBER() OVER (PARTITION BY LOWER(email) ORDER BY id) AS place FROM accounts)
+SELECT n.seq, a.id IS NOT NULL AS ok, CASE WHEN a.id IS NULL THEN 'Unknown user.' END AS error, a.id AS account_id
+FROM n LEFT JOIN a ON a.k = n.k AND a.place = n.place
 """
 
 LOGIN_FAILURE_BURSTS_SQL = f"""
@@ -241,3 +238,26 @@ def apply_account_erasure(spark: SparkSession, tables_dir: str, out_dir: str) ->
         remaining = acc.erase_accounts(written, a.accounts, a.roles)
         sinks.write_tables(spark, {"outcome": written, **remaining}, out_dir)
     return sinks.read_output(spark, out_dir, "outcome")
+
+
+def apply_account_log(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Apply all account requests in order; writes their outcome and the account tables they leave.
+
+    The outcome is committed first and the tables are derived from it, so a
+    restarted run goes on from there and applies no request twice.
+    """
+    if not sinks.is_committed(spark, out_dir):
+        a = Accounts.load(spark, tables_dir)
+        stage = f"{out_dir}/requests"
+        if not sinks.is_committed(spark, stage):
+            log = read_log(spark, tables_dir, "auth_requests")
+            sinks.write_tables(spark, {"outcome": account_log.replay_account_log(log, a.accounts)}, stage)
+        judged = sinks.read_output(spark, stage, "outcome")
+        sinks.write_tables(spark, {"outcome": judged.select("seq", "route", "accepted", "error"),
+                                   **account_log.accounts_after(judged, a.accounts, a.roles)}, out_dir)
+    return sinks.read_output(spark, out_dir, "outcome")
+
+
+def account_request_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations, logins and deletions in order, each seeing what the earlier ones did."""
+    return apply_account_log(spark, tables_dir, fresh_work_dir(spark, "account-log"))

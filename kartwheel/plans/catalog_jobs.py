@@ -31,18 +31,16 @@ def catalog_upload_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.upload_verdicts(uploads, failures, records)
 
 
-def apply_catalog_import(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+def write_catalog_import(spark: SparkSession, shop: Shop, uploads: DataFrame, out_dir: str) -> None:
     """Import all uploads in order and write the results below ``out_dir``.
 
     Writes ``outcome``, ``products_added``, ``categories_added``,
     ``product_category_added`` and full ``product``, ``category`` and
     ``product_category`` snapshots. A committed ``out_dir`` is reused, so a
-    restarted run never applies an upload twice. Returns ``out_dir``.
+    restarted run never applies an upload twice.
     """
     if not sinks.is_committed(spark, out_dir):
-        shop = Shop.load(spark, tables_dir)
-        result = cat.import_uploads(read_table(spark, tables_dir, "catalog_uploads"),
-                                    shop.product, shop.category, shop.product_category)
+        result = cat.import_uploads(uploads, shop.product, shop.category, shop.product_category)
         products = result["products"]
         sinks.write_tables(spark, {
             "outcome": result["outcome"],
@@ -54,6 +52,11 @@ def apply_catalog_import(spark: SparkSession, tables_dir: str, out_dir: str) ->
             "category": shop.category.unionByName(result["categories"].select("id", "name")),
             "product_category": shop.product_category.unionByName(result["links"]),
         }, out_dir)
+
+
+def apply_catalog_import(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Import all stored uploads (see :func:`write_catalog_import`); returns ``out_dir``."""
+    write_catalog_import(spark, Shop.load(spark, tables_dir), read_table(spark, tables_dir, "catalog_uploads"), out_dir)
     return out_dir
 
 

@@ -45,14 +45,13 @@ def courier_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cmd.courier_workload(cmd.replay(_parsed(spark, tables_dir), shop.orders))
 
 
-def apply_order_commands(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Apply the whole command log and write ``shop_orders``, ``product`` and ``outcome``.
+def write_order_commands(spark: SparkSession, shop: Shop, log: DataFrame, out_dir: str) -> None:
+    """Apply a command log to ``shop`` and write ``shop_orders``, ``product`` and ``outcome``.
 
-    A committed ``out_dir`` is reused, so a restarted run applies nothing twice.
+    A committed ``out_dir`` is left as it is, so a restarted run applies nothing twice.
     """
     if not sinks.is_committed(spark, out_dir):
-        shop = Shop.load(spark, tables_dir)
-        outcomes = cmd.replay(_parsed(spark, tables_dir), shop.orders)
+        outcomes = cmd.replay(cmd.parse_commands(log), shop.orders)
         sinks.write_tables(spark, {"outcome": outcomes.drop("start_status", "first_pick_up",
                                                             "first_delivery")}, out_dir + "/stage")
         written = sinks.read_output(spark, out_dir + "/stage", "outcome")
@@ -64,6 +63,11 @@ def apply_order_commands(spark: SparkSession, tables_dir: str, out_dir: str) ->
             "shop_orders": cmd.final_statuses(shop.orders, written).drop("last_seq"),
             "product": settled,
         }, out_dir)
+
+
+def apply_order_commands(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Apply the whole stored command log (see :func:`write_order_commands`)."""
+    write_order_commands(spark, Shop.load(spark, tables_dir), read_log(spark, tables_dir, "order_commands"), out_dir)
     return sinks.read_output(spark, out_dir, "outcome")
 
 

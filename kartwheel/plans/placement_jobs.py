@@ -35,7 +35,7 @@ def reserved_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.reserve_counters(shop.product, lines)
 
 
-def apply_order_placement(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def write_order_placement(spark: SparkSession, shop: Shop, requests: DataFrame, out_dir: str) -> None:
     """Place every accepted request and write the changed tables below ``out_dir``.
 
     Writes ``shop_orders_added`` and ``order_product_added`` (rows appended to
@@ -44,8 +44,6 @@ def apply_order_placement(spark: SparkSession, tables_dir: str, out_dir: str) ->
     reuses a committed result instead of placing anything twice.
     """
     if not sinks.is_committed(spark, out_dir):
-        shop = Shop.load(spark, tables_dir)
-        requests = read_log(spark, tables_dir, "order_requests")
         judged = ops.judge_order_requests(requests, shop.product, materialise=True)
         verdicts = judged[0]
         lines = ops.accepted_lines(requests, shop.product, judged).transform(checkpointed)
@@ -58,6 +56,11 @@ def apply_order_placement(spark: SparkSession, tables_dir: str, out_dir: str) ->
                 shop.product.select("id", "name", "price"), "id")
             .select("id", "name", "price", "sold", "waiting"),
         }, out_dir)
+
+
+def apply_order_placement(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Place every accepted stored request (see :func:`write_order_placement`)."""
+    write_order_placement(spark, Shop.load(spark, tables_dir), read_log(spark, tables_dir, "order_requests"), out_dir)
     return sinks.read_output(spark, out_dir, "outcome")
 
 

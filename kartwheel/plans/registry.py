@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from kartwheel.plans import (account_jobs, catalog_jobs, command_jobs, model_jobs, order_jobs,
-                             placement_jobs, quality_jobs, reports, search_jobs, stream_jobs)
+                             placement_jobs, quality_jobs, reports, search_jobs, shop_close, stream_jobs)
 
 _MODULES = (reports, order_jobs, search_jobs, account_jobs, quality_jobs, placement_jobs,
-            command_jobs, catalog_jobs, stream_jobs, model_jobs)
+            command_jobs, catalog_jobs, shop_close, stream_jobs, model_jobs)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

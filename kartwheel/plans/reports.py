@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kartwheel.operators import statistics as stats
-from kartwheel.session import fresh_work_dir
+from kartwheel.session import checkpoint_root
 from kartwheel.sources import sinks
 from kartwheel.sources.tables import Shop
 
@@ -164,5 +166,5 @@ def latest_statistics_run(spark: SparkSession, export_root: str) -> str:
 
 
 def statistics_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both owner reports as JSON documents, written to a fresh export folder."""
-    return export_statistics(spark, tables_dir, fresh_work_dir(spark, "statistics-export"))
+    """Both owner reports as JSON documents, published in place of the last export once both are whole."""
+    return publish_statistics(spark, tables_dir, f"{checkpoint_root(spark)}/statistics-export", f"run-{uuid.uuid4().hex[:12]}")

@@ -7,6 +7,7 @@ the Spark operators on small tables.
 from __future__ import annotations
 
 import json
+import re
 
 INT64 = 2 ** 63
 
@@ -50,19 +51,33 @@ def fold(text: str) -> str:
 
 def catalog_records(content):
     """[(line_no, fields)] of one uploaded file, or None when it is missing or not UTF-8."""
-    import csv
-    import re
     if content is None:
         return None
     try:
         text = bytes(content).decode("utf-8")
     except UnicodeDecodeError:
         return None
-    if text == "":
-        return []
-    text = re.sub(r"\r?\n\Z", "", text)
-    return [(n, next(csv.reader([line])) if line else [])
-            for n, line in enumerate(re.split(r"\r?\n", text))]
+    records, at = [], 0
+    while at < len(text):
+        fields, blank = [], re.match(r"\r?\n", text[at:])
+        while not blank:
+            field = ""
+            if text[at:at + 1] == '"':
+                at += 1
+                while at < len(text) and (text[at] != '"' or text[at + 1:at + 2] == '"'):
+                    field += text[at]
+                    at += 1 + (text[at] == '"')
+                at += 1
+            while at < len(text) and text[at] not in ",\n" and text[at:at + 2] != "\r\n":
+                field += text[at]
+                at += 1
+            fields.append(field)
+            if text[at:at + 1] != ",":
+                break
+            at += 1
+        records.append((len(records), fields))
+        at += 2 if text[at:at + 2] == "\r\n" else 1
+    return records
 
 
 def price_ok(text: str) -> bool:
