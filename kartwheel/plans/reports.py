@@ -153,16 +153,13 @@ def publish_statistics(spark: SparkSession, tables_dir: str, export_root: str,
     until the new one is whole.
     """
     docs = export_statistics(spark, tables_dir, f"{export_root}/{run_name}")
-    spark.range(1).select(F.current_timestamp().alias("published_at"),
-                          F.lit(run_name).alias("run")) \
-        .write.mode("append").parquet(f"{export_root}/LATEST")
+    sinks.publish(spark, export_root, run_name)
     return docs
 
 
 def latest_statistics_run(spark: SparkSession, export_root: str) -> str:
     """Name of the most recently published export run."""
-    return spark.read.parquet(f"{export_root}/LATEST") \
-        .orderBy(F.col("published_at").desc()).first()["run"]
+    return sinks.latest(spark, export_root)
 
 
 def statistics_export(spark: SparkSession, tables_dir: str) -> DataFrame:

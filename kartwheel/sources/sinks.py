@@ -50,6 +50,21 @@ def commit(spark: SparkSession, out_dir: str, attempt: str) -> None:
             .write.mode("append").text(f"{out_dir}/{MARKER}")
 
 
+def publish(spark: SparkSession, root: str, version: str) -> None:
+    """Make ``version`` the current one of ``root``; call it only when all its files are written.
+
+    ``root/LATEST`` is a log that is only appended to. So the last version
+    stays current until the new one is whole, and none is ever deleted.
+    """
+    spark.range(1).select(F.current_timestamp().alias("published_at"), F.lit(version).alias("run")) \
+        .write.mode("append").parquet(f"{root}/LATEST")
+
+
+def latest(spark: SparkSession, root: str) -> str:
+    """The current version of ``root``."""
+    return spark.read.parquet(f"{root}/LATEST").agg(F.max_by("run", F.struct("published_at", "run"))).first()[0]
+
+
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> None:
     """Write each table to a new attempt folder of ``out_dir``, then commit it."""
     attempt, path = new_attempt(out_dir)
