@@ -2,9 +2,9 @@
 
 Each line's sites are counted with a HyperLogLog sketch; sketches of parts of
 the data merge in the aggregation. Only lines whose estimate lies near the
-threshold are counted exactly. A line must also occur in as many different
-documents: a text that many sites copied keeps its lines. Copies, edited ones
-too, are told by the beginning of their longest line.
+threshold are counted exactly. A text that many sites have copied consists of
+such lines, too. To keep it, find the lines in a corpus without copies and cut
+them from the whole one.
 """
 
 from __future__ import annotations
@@ -39,47 +39,40 @@ def _marks(text: Column) -> Column:
 
 
 def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
-    """``line``: hashes of lines on at least ``min_sites`` sites, in as many different documents.
+    """``line``: hashes of the lines on at least ``min_sites`` different sites.
 
     Reads ``text`` and the column ``site``; rows without a site count for none.
     """
-    longest = F.array_max(F.transform(_lines(F.col("text")), lambda x: F.struct(
-        F.length(x).alias("length"), F.substring(x, 1, 20).alias("beginning"))))
     rows = (docs.where(F.col("text").isNotNull()).select(
-        F.col(site).cast("string").alias("site"), F.xxhash64(longest["beginning"]).alias("document"),
-        _marks(F.col("text")).alias("marks"))
-            .select("site", "document", F.explode_outer("marks").alias("line"))
+        F.col(site).cast("string").alias("site"), _marks(F.col("text")).alias("marks"))
+            .select("site", F.explode_outer("marks").alias("line"))
             .where(F.col("line").isNotNull() & F.col("site").isNotNull()))
     counted = saved(rows.groupBy("line").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("document", SKETCH_BITS)).alias("documents"))
-        .where((F.col("n") >= min_sites)
-               & (F.least("sites", "documents") >= min_sites * (1 - MARGIN))), "lines")
-    sure = F.least("sites", "documents") > min_sites * (1 + MARGIN)
-    near = rows.join(counted.where(~sure).select("line"), "line")
-    exact = (near.select("line", F.lit(0).alias("kind"), F.xxhash64("site").alias("value"))
-             .union(near.select("line", F.lit(1), "document")).distinct()
-             .groupBy("line").agg(F.count_if(F.col("kind") == 0).alias("sites"),
-                                  F.count_if(F.col("kind") == 1).alias("documents"))
-             .where(F.least("sites", "documents") >= min_sites))
+        F.count(F.lit(1)).alias("n"), F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
+        .where((F.col("n") >= min_sites) & (F.col("sites") >= min_sites * (1 - MARGIN))), "lines")
+    sure = F.col("sites") > min_sites * (1 + MARGIN)
+    exact = (rows.join(counted.where(~sure).select("line"), "line").distinct()
+             .groupBy("line").agg(F.count(F.lit(1)).alias("sites")).where(F.col("sites") >= min_sites))
     return counted.where(sure).select("line").union(exact.select("line"))
 
 
-def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
+def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10,
+                         found_in: DataFrame | None = None) -> DataFrame:
     """``docs`` with shared lines cut out of ``text``, and ``n_lines`` and ``n_removed`` of each.
 
     All rows, the order of lines and all other columns stay; a null text stays
     null and has no lines. Empty lines are never removed. Existing columns
-    named ``n_lines`` or ``n_removed`` are replaced.
+    named ``n_lines`` or ``n_removed`` are replaced. The lines are those shared
+    in ``docs``, or in ``found_in`` if given.
     """
-    shared = saved(shared_lines(docs, site, min_sites), "shared")
+    shared = saved(shared_lines(docs if found_in is None else found_in, site, min_sites), "shared")
     key = F.xxhash64("text")
     found = (docs.select(key.alias("key"), _marks(F.col("text")).alias("marks"))
              .select("key", F.explode_outer("marks").alias("line"))
         .join(shared, "line").groupBy("key").agg(F.collect_set("line").alias("drop")))
+    # What is found grows with the documents, so it is never broadcast.
     rows = docs.select(F.struct("*").alias("row"), key.alias("key")) \
-        .join(saved(found, "found"), "key", "left") \
+        .join(saved(found, "found").hint("merge"), "key", "left") \
         .withColumn("lines", _lines(F.col("row.text")))
     kept = F.when(F.col("drop").isNull(), F.col("lines")).otherwise(F.filter(
         "lines", lambda x: ~F.array_contains("drop", _mark(x))))
