@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
@@ -25,9 +24,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kartwheel.llm.work import saved
 from kartwheel.sources.tables import table_path
@@ -35,61 +36,53 @@ from kartwheel.sources.tables import table_path
 GROUPS = 2048  # groups of large pieces; more groups round lengths up by less
 SMALL = 16  # pieces up to 1/16 of a sequence are small
 
-WORDS = 400_000  # a worker keeps the ids of up to twice as many words
+LONGEST = 500_000  # the faster library's stack doesn't hold much longer runs of white space
 
-# Settings of a byte-level tokenizer that encodes a word the same in any text.
+# Settings of a byte-level tokenizer, and how it splits a text into words.
 BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-# A space between white space, or at the end after some: it may belong to a longer run.
-RUN = re.compile(r"\s (?!\S)")
+WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-class _Words(dict):
-    """The ids of a space and a word, found when first asked for. Words not used for long are forgotten."""
+def _byte_of() -> dict[str, int]:
+    """The byte behind each character of a byte-level vocabulary: printable ones stand for themselves."""
+    plain = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xAD)]
+    return {chr(b): b for b in plain} | {
+        chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
 
-    def __init__(self, ids: Callable[[str], bytes]) -> None:
-        super().__init__()
-        self.ids = ids
-        self.earlier: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        found = self.earlier.get(word) or self.ids(" " + word)
-        if len(word) <= 50:
-            if len(self) >= WORDS:
-                self.earlier = self.copy()
-                self.clear()
-            self[word] = found
-        return found
+def _fast_encoder(settings: dict) -> tiktoken.Encoding | None:
+    """The same tokenizer in a library that is several times faster, if that can have the same results.
 
+    It merges the pair with the lowest id first. So ids must rise with the merges.
+    """
+    model = settings["model"]
+    if model["type"] != "BPE" or model.get("ignore_merges") or model.get("dropout") \
+            or not BYTE_LEVEL.items() <= (settings["pre_tokenizer"] or {}).items() \
+            or any(settings[x] for x in ("normalizer", "post_processor", "truncation", "padding")):
+        return None
+    merged = [model["vocab"]["".join(pair)] for pair in model["merges"] if not isinstance(pair, str)]
+    special, byte_of = {x["content"] for x in settings["added_tokens"]}, _byte_of()
+    ids = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+    if merged != sorted(merged) or len(merged) + 256 != len(ids) or max(ids[bytes([b])] for b in range(256)) > merged[0]:
+        return None
+    return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ids, special_tokens={})
 
-@cache
-def load_encoder(path: str) -> Callable[[str], bytes]:
-    """What gives a text's token ids, four bytes each, as the tokenizer stored in ``path`` does.
 
-    A byte-level tokenizer splits text before a space that follows or precedes
-    a word, so each word is encoded once. Texts with longer runs of white space
-    or with special tokens are encoded as a whole.
-    """
-    from tokenizers import Tokenizer
+@cache
+def load_encoder(path: str) -> Callable[[str], list[int]]:
+    """What gives a text's token ids as the tokenizer stored in ``path`` does."""
     tokenizer = Tokenizer.from_file(path)
     settings = json.loads(tokenizer.to_str())
-    special = [x["content"] for x in settings["added_tokens"]]
-    by_word = BYTE_LEVEL.items() <= (settings["pre_tokenizer"] or {}).items() and not any(
-        settings[x] for x in ("normalizer", "post_processor", "truncation", "padding"))
-
-    def whole(text: str) -> bytes:
-        return np.array(tokenizer.encode(text).ids, dtype="<u4").tobytes()
-
-    words = _Words(whole)
+    special, fast = [x["content"] for x in settings["added_tokens"]], _fast_encoder(settings)
 
-    def encode(text: str) -> bytes:
-        if not by_word or RUN.search(text) or any(x in text for x in special):
-            return whole(text)
-        first, *rest = text.split(" ")
-        return whole(first) + b"".join(map(words.__getitem__, rest))
+    def encode(text: str) -> list[int]:
+        if fast is None or len(text) > LONGEST or any(x in text for x in special):
+            return tokenizer.encode(text).ids
+        return fast.encode_ordinary(text)
     return encode
 
 
-def _pieces(path: str, capacity: int):
+def _pieces(path: str, capacity: int, with_ids: bool):
     """Tokenise, cut what is longer than a sequence, and number equal lengths within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_encoder(path)
@@ -97,11 +90,11 @@ def _pieces(path: str, capacity: int):
         seen: Counter[int] = Counter()
         for batch in batches:
             for low in range(0, len(batch), 512):
-                rows = []
+                rows, owned = [], []
                 some = batch.slice(low, 512)
                 for doc_id, text in zip(some.column("doc_id").to_pylist(),
                                         some.column("text").to_pylist()):
-                    ids = np.frombuffer(encode(text or "") + bytes(4), dtype="<u4")
+                    ids = np.array([*encode(text or ""), 0], dtype="<u4")
                     start, length = 0, (len(ids) - 1) % capacity + 1
                     piece = 0
                     while start < len(ids):
@@ -109,11 +102,18 @@ def _pieces(path: str, capacity: int):
                         rows.append((doc_id, piece, start, length, zlib.crc32(own.tobytes()), part,
                                      seen[length]))
                         seen[length] += 1
+                        if with_ids:
+                            owned.append(own)
                         start, length, piece = start + length, capacity, piece + 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, kind) for x, kind in zip(zip(*rows), (
-                        pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64()))],
-                    ["doc_id", "piece", "start", "length", "ids_crc32", "part", "place"])
+                columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), (
+                    pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64()))]
+                names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "place"]
+                if with_ids:
+                    bounds = np.concatenate([[0], np.cumsum(columns[3].to_numpy())])
+                    columns.append(pa.ListArray.from_arrays(
+                        pa.array(bounds, pa.int32()), pa.array(np.concatenate(owned).astype(np.int32))))
+                    names.append("ids")
+                yield pa.RecordBatch.from_arrays(columns, names)
     return run
 
 
@@ -232,12 +232,12 @@ def _place(plan: np.ndarray):
             length, number = (batch.column(x).to_numpy() for x in ("length", "number"))
             row = plan[np.searchsorted(order, (length << 44) + number, side="right") - 1]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(row[:, 3] + number - row[:, 1]), pa.array(row[:, 4])],
-                [*batch.schema.names[:5], "sequence_id", "offset"])
+                [*batch.columns[:-1], pa.array(row[:, 3] + number - row[:, 1]), pa.array(row[:, 4])],
+                [*batch.schema.names[:-1], "sequence_id", "offset"])
     return run
 
 
-def packed(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
+def packed(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` for all rows of ``docs``.
 
     A document is the token ids of ``text`` (null: none) and an id 0 at its
@@ -245,11 +245,13 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     which the first may be shorter. The pieces of a sequence follow each other
     from offset 0 without gaps. ``tokenizer`` is a JSON file of the
     tokenizers library that every executor can open; the names of its special
-    tokens in a text become those tokens. Null and repeated ids are kept as they are.
+    tokens in a text become those tokens. Null and repeated document ids are
+    kept as they are. ``with_ids`` adds ``ids``, the token ids of the piece.
     """
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    own = ["ids"] if with_ids else []
     pieces = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _pieces(tokenizer, capacity), f"{columns}, part int, place long"), "pieces")
+        _pieces(tokenizer, capacity, with_ids), f"{columns}, part int, place long{', ids array<int>' * with_ids}"), "pieces")
     shares = pieces.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     shares = saved(shares.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))),
@@ -257,9 +259,9 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     # At most one row for each length up to the capacity.
     counts = {r.length: r.n for r in shares.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     numbered = pieces.join(shares.drop("n"), ["part", "length"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("place") + F.col("before")).alias("number"))
+        "doc_id", "piece", "start", "length", "ids_crc32", *own, (F.col("place") + F.col("before")).alias("number"))
     return numbered.mapInArrow(_place(pack_plan(counts, capacity)),
-                               f"{columns}, sequence_id long, offset long")
+                               f"{columns}{', ids array<int>' * with_ids}, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def test_packed_rows(spark):
     assert max(ends.values()) <= 2048
 
 
-def test_words_alone_equal_whole_texts():
+def test_faster_encoder_has_the_same_ids():
     path = os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"
     encode, tokenizer = packing.load_encoder(path), Tokenizer.from_file(path)
     rng = random.Random(2)
@@ -77,7 +77,7 @@ def test_words_alone_equal_whole_texts():
              "--", ".", "?!", "Größe", "ſÿǅ", "\U0001f600", "<|endoftext|>", "\u0301", "\u200b", "\0"]
     for _ in range(20_000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 9)))
-        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text).ids, repr(text)
+        assert encode(text) == tokenizer.encode(text).ids, repr(text)
 
 
 def test_no_documents(spark):
