@@ -16,9 +16,11 @@ import math
 import os
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +29,13 @@ from kartwheel.llm.text_arrays import (Texts, binary_column, byte_prefix, list_c
 from kartwheel.sources.tables import table_path
 
 SPACE = "▁"  # stands for a space in pieces
-KEPT = 1 << 20  # stretches whose ids a task remembers
+KEPT, LONG = 400_000, 64  # stretches of up to so many bytes whose ids a worker remembers
 
 
 class Vocabulary:
     """Pieces with their ids and log probabilities, and the ids of single bytes."""
 
     def __init__(self, path: str) -> None:
-        import sentencepiece
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.table: dict[str, tuple[int, float]] = {}
         self.bytes = [0] * 256
@@ -55,24 +56,33 @@ class Vocabulary:
         self.byte_score = 2 * min(score for _, score in self.table.values())
         self.longest = max(map(len, self.table))
         self.spaces_lead = not any(SPACE in piece.lstrip(SPACE) for piece in self.table)
-        for piece in list(self.table):  # beginnings of pieces, so that a search can stop early
-            for n in range(1, len(piece)):
-                self.table.setdefault(piece[:n], (-1, 0.0))
+        # A tree of characters: the id and score of the piece that ends at a node (or -1), and the nodes behind it.
+        self.tree: dict[str, tuple[int, float, dict]] = {}
+        for piece in sorted(self.table):  # a piece comes after its beginnings
+            below = self.tree
+            for n, letter in enumerate(piece, 1):
+                if letter not in below:
+                    below[letter] = (*self.table.get(piece[:n], (-1, 0.0)), {})
+                below = below[letter][2]
+        self.seen: dict[int, bytes] = {}  # ids of stretches, by their hash
 
     def encode(self, text: str) -> list[int]:
         """Ids of the most probable pieces; a literal marker in ``text`` must be ``\\0`` + marker."""
-        table, ids = self.table, []
+        if len(text) <= self.longest:
+            return self._encode_short(text)
+        tree, ids = self.tree, []
         score, back = {0: 0.0}, {}
         done, size, limit = 0, len(text), 4 * self.longest
         for start in range(size):
-            here = score.pop(start)
-            for end in range(start + 1, min(size, start + self.longest) + 1):
-                got = table.get(text[start:end])
-                if got is None:
+            here, below, end = score.pop(start), tree, start
+            for letter in text[start:start + self.longest]:
+                if letter not in below:
                     break
-                if got[0] >= 0 and here + got[1] > score.get(end, -math.inf):
-                    score[end] = here + got[1]
-                    back[end] = (start, got[0])
+                piece, own, below = below[letter]
+                end += 1
+                if piece >= 0 and (end not in score or here + own > score[end]):
+                    score[end] = here + own
+                    back[end] = (start, piece)
             if start + 1 not in score:  # nothing ends here but the single character, as bytes
                 score[start + 1] = here + self.byte_score
                 back[start + 1] = (start, -1)
@@ -82,6 +92,31 @@ class Vocabulary:
         self._commit(text, done, {size: 0.0}, back, ids)
         return ids
 
+    def _encode_short(self, text: str) -> list[int]:
+        """The same for a text within one window: nothing needs to be given out before its end."""
+        tree, size, never = self.tree, len(text), -math.inf
+        score, back, pieces = [never] * (size + 1), [0] * (size + 1), [-1] * (size + 1)
+        score[0] = 0.0
+        for start in range(size):
+            here, below, end = score[start], tree, start
+            for letter in text[start:]:
+                if letter not in below:
+                    break
+                piece, own, below = below[letter]
+                end += 1
+                if piece >= 0 and here + own > score[end]:
+                    score[end], back[end], pieces[end] = here + own, start, piece
+                if not below:
+                    break
+            if score[start + 1] == never:
+                score[start + 1], back[start + 1] = here + self.byte_score, start
+        ids, at = [], size
+        while at:
+            start = back[at]
+            ids += [pieces[at]] if pieces[at] >= 0 else [self.bytes[x] for x in reversed(text[start:at].encode())]
+            at = start
+        return ids[::-1]
+
     def _commit(self, text: str, done: int, score: dict, back: dict, ids: list[int]) -> int:
         """Give out the ids up to the last boundary that the paths to all open positions share."""
         open_ = sorted(score)
@@ -128,22 +163,30 @@ def _stretches(texts: Texts, spaces_lead: bool) -> tuple[np.ndarray, np.ndarray,
     return data, np.flatnonzero(begin), bounds
 
 
-def encoded(texts: Texts, vocabulary: Vocabulary, seen: dict) -> tuple[np.ndarray, np.ndarray]:
+@cache
+def load_vocabulary(path: str) -> Vocabulary:
+    """The vocabulary of a file, loaded once by a worker, with the stretches it has seen."""
+    return Vocabulary(path)
+
+
+def encoded(texts: Texts, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a block of texts, one after the other, and how many each text has."""
     data, starts, bounds = _stretches(texts, vocabulary.spaces_lead)
     ends = np.append(starts[1:], len(data))[:len(starts)]
     hashes, first, which = np.unique(span_hashes(byte_prefix(data), starts, ends),
                                      return_index=True, return_inverse=True)
+    own, seen = [], vocabulary.seen
     if len(seen) > KEPT:
         seen.clear()
-    own = []
     for h, low, high in zip(hashes.tolist(), starts[first].tolist(), ends[first].tolist()):
-        ids = seen.get((h, high - low))
+        ids = seen.get(h)
         if ids is None:
-            ids = seen[h, high - low] = np.array(vocabulary.stretch_ids(data[low:high].tobytes()), np.int32)
+            ids = np.array(vocabulary.stretch_ids(data[low:high].tobytes()), np.int32).tobytes()
+            if high - low <= LONG:
+                seen[h] = ids
         own.append(ids)
-    sizes = np.fromiter(map(len, own), np.int64, len(own))
-    flat = np.concatenate([np.zeros(0, np.int32), *own])
+    sizes = np.fromiter(map(len, own), np.int64, len(own)) // 4
+    flat = np.frombuffer(b"".join(own), np.int32)
     ids = flat[ranges((np.cumsum(sizes) - sizes)[which], sizes[which])]
     before = np.concatenate([[0], np.cumsum(sizes[which])])
     return ids, np.diff(before[np.searchsorted(starts, bounds)])
@@ -169,10 +212,10 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.col("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, seen = Vocabulary(model), {}
+        vocabulary = load_vocabulary(model)
         for batch in batches:
             for texts in text_blocks(batch.column("text")):
-                ids, counts = encoded(texts, vocabulary, seen)
+                ids, counts = encoded(texts, vocabulary)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("row").slice(texts.first_row, len(texts)),
                     list_column(ids, counts, pa.int32())], ["row", "ids"])
@@ -183,7 +226,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
 def decode(rows: DataFrame, model: str) -> DataFrame:
     """``row, ids, text`` for ``row, ids`` as :func:`encode` returns them; no ids are an empty text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw = Vocabulary(model).raw
+        raw = load_vocabulary(model).raw
         for batch in batches:
             for low in range(0, len(batch), 512):
                 some = batch.slice(low, 512)
