@@ -13,10 +13,12 @@ whole page.
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +31,12 @@ COMMON = 20  # words that a label needs in the sample to get a weight
 TAG = -0.45  # score of a tag; a word of unknown surroundings scores 1
 MARKED = 4.0  # what a page's own mark adds to or takes from each word's score
 
-# Content that is never text of the page.
+# Content that is never text of the page. This matches wherever such an element begins, however it
+# ends, so that no part of a page is searched again and again.
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|template|noscript|svg|iframe|select|math"
-                    r"|object|canvas|audio|video)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<!/)>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+                    r"|object|canvas|audio|video)\b(?:(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?=>)|[^>]*)"
+                    r"(?:\Z|(?<=/)>|>.*?(?:</\1\s*>|\Z))", re.S | re.I)
+# Only for text that ends with ">", for the same reason.
 MARKUP = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?][^>]*>")
 ATTRIBUTE = re.compile(r"\b(class|id|role|style|aria-hidden|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -57,36 +62,43 @@ class Block:
     tags: int
     labels: tuple[str, ...]
     marked: bool
-    inside: tuple[int, ...] = ()  # furniture around it, outermost first
+    inside: int = 0  # the innermost furniture around it
     words: int = field(init=False)
 
     def __post_init__(self) -> None:
         self.words = len(self.text.split())
 
 
-def _without_furniture(found: list[Block]) -> list[Block]:
+def _without_furniture(found: list[Block], around: list[int]) -> list[Block]:
     """Leave out blocks in furniture, except in what holds the main text.
 
     That is furniture with most of the page's words, or with more marked words
     than there are words outside, as long as no marked text lies outside.
+    ``around`` has for each piece of furniture the one around it; 0 is the page.
     """
-    whole = sum(x.words for x in found)
-    opened: set[int] = set()
-    while True:
-        outside, words, marked = [], Counter(), Counter()
-        for x in found:
-            around = next((i for i in x.inside if i not in opened), None)
-            if around is None:
-                outside.append(x)
-            else:
-                words[around] += x.words
-                marked[around] += x.words * x.marked
-        rest = sum(x.words for x in outside)
-        most = max(words, key=lambda i: (marked[i], words[i]), default=None)
-        if most is None or any(x.marked and x.text for x in outside) \
-                or words[most] * 2 <= whole and marked[most] <= rest:
+    own, text, within = [0] * len(around), [False] * len(around), [[] for _ in around]
+    for x in found:
+        own[x.inside] += x.words
+        text[x.inside] |= x.marked and bool(x.text)
+    words, marked = own[:], [0] * len(around)
+    for x in found:
+        marked[x.inside] += x.words * x.marked
+    for i in range(len(around) - 1, 0, -1):  # what is inside comes later than what is around it
+        words[around[i]] += words[i]
+        marked[around[i]] += marked[i]
+        within[around[i]].append(i)
+    opened, rest, main = {0}, own[0], text[0]
+    closed = [(-marked[i], -words[i], i) for i in within[0]]
+    heapify(closed)
+    while closed and not main:
+        _, _, most = heappop(closed)
+        if words[most] * 2 <= words[0] and marked[most] <= rest:
             break
         opened.add(most)
+        rest, main = rest + own[most], text[most]
+        for i in within[most]:
+            heappush(closed, (-marked[i], -words[i], i))
+    outside = [x for x in found if x.inside in opened]
     out, tags = [], 0
     for x in outside:
         tags += x.tags
@@ -99,30 +111,38 @@ def _without_furniture(found: list[Block]) -> list[Block]:
 def blocks(page: str) -> list[Block]:
     """Blocks of text in page order, without page furniture. Unclosed elements are allowed."""
     page = HIDDEN.sub(lambda m: "" if m[0].startswith("<!") else "<wbr>", page)
-    # Name, whether it is furniture within a line, furniture around, marked, labels.
-    stack: list[tuple[str, bool, tuple[int, ...], bool, tuple[str, ...]]] = []
-    top = ("", False, (), False, ())
+    last = page.rfind(">") + 1
+    # Name, whether it is furniture within a line, furniture around, marked, labels, place of the last element
+    # that is not within a line.
+    stack: list[tuple[str, bool, int, bool, tuple[str, ...], int]] = []
+    top = ("", False, 0, False, (), -1)
+    open_names: Counter[str] = Counter()
+    around_furniture = [0]
     out: list[Block] = []
     parts: list[str] = []
-    tags, end, n_furniture = 0, 0, 0
+    tags, end = 0, 0
 
     def flush() -> None:
         nonlocal tags
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, _, inside, marked, labels = stack[-1] if stack else top
+            _, _, inside, marked, labels, _ = stack[-1] if stack else top
             out.append(Block(text, tags, labels, marked, inside))
             tags = 0
 
-    def leave(inside: tuple[int, ...], own: int = 0) -> None:
+    def close(at: int) -> None:
+        open_names.subtract(x[0] for x in stack[at:])
+        del stack[at:]
+
+    def leave(inside: int, own: int = 0) -> None:
         """Keep the tags so far apart from those that follow, ``own`` of which are counted already."""
         nonlocal tags
         if tags > own:
             out.append(Block("", tags - own, (), False, inside))
         tags = min(tags, own)
 
-    for m in MARKUP.finditer(page):
+    for m in MARKUP.finditer(page, 0, last):
         dropped = stack and stack[-1][1]
         if not dropped:
             parts.append(page[end:m.start()])
@@ -141,23 +161,22 @@ def blocks(page: str) -> list[Block]:
         else:
             flush()
         if m[1]:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if at is not None:
+            if open_names[name]:
                 inside = stack[-1][2]
-                del stack[at:]
+                close(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name))
                 if inside != (stack[-1] if stack else top)[2]:
                     leave(inside)
             continue
         if name in VOID:
             continue
         if name not in INLINE:  # a new block ends an open paragraph and all in it
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), None)
-            if at is not None and (stack[at][0] == "p" or stack[at][0] == name in ("li", "td", "tr", "dd", "dt")):
+            at = (stack[-1] if stack else top)[5]
+            if at >= 0 and (stack[at][0] == "p" or stack[at][0] == name in ("li", "td", "tr", "dd", "dt")):
                 inside = stack[-1][2]
-                del stack[at:]
+                close(at)
                 if inside != (stack[-1] if stack else top)[2]:
                     leave(inside, 1)
-        _, cut, inside, marked, around = stack[-1] if stack else top
+        _, cut, inside, marked, around, block_at = stack[-1] if stack else top
         own = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(m[3])} if m[3] else {}
         names = f"{own.get('class', '')} {own.get('id', '')} {own.get('role', '')}".lower()
         named, names = set(re.findall("[a-z]+", names)), set(names.split())
@@ -172,26 +191,28 @@ def blocks(page: str) -> list[Block]:
                 cut = True
             else:
                 leave(inside, 1)
-                n_furniture += 1
-                inside = (*inside, n_furniture)
+                around_furniture.append(inside)
+                inside = len(around_furniture) - 1
         marked |= name in ("article", "main") or bool(named & {"main"}) or own.get("itemprop") == "articleBody"
         labels = named or ({name} if name not in ("div", "section", "article", "main", "body", "html") else set())
-        stack.append((name, cut, inside, marked, (*around, *sorted(labels))[-8:]))
+        stack.append((name, cut, inside, marked, (*around, *sorted(labels))[-8:], block_at if name in INLINE else len(stack)))
+        open_names[name] += 1
     if not (stack and stack[-1][1]):
         parts.append(re.sub(r"<[a-zA-Z/!][^>]*\Z", "", page[end:]))
     flush()
-    return _without_furniture(out)
+    return _without_furniture(out, around_furniture)
 
 
 def learnt_weights(pages: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
-    """What a word scores by the labels around it, from up to ``sample`` pages.
+    """What a word scores by the labels around it, from about ``sample`` pages, or all if there are fewer.
 
     Half of the difference in log frequency between marked main text and the
     rest of marked pages. Page furniture known by name takes no part.
     """
     inside, outside = Counter(), Counter()
-    some = pages.where(F.col("html").isNotNull()).select("html") \
-        .orderBy(F.xxhash64("html"), "html").limit(sample)
+    # The pages with the lowest hashes: every task finds its own, and they are never gathered.
+    share = min(1.0, sample / max(1, pages.count()))
+    some = pages.where(F.col("html").isNotNull() & (F.xxhash64("html") / 2.0 ** 63 <= 2 * share - 1)).select("html")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,7 +230,6 @@ def learnt_weights(pages: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
     for r in (some.mapInArrow(count, "label string, marked boolean, n long").groupBy("label", "marked")
               .agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON).collect()):
         (inside if r.marked else outside)[r.label] = r.n
-    import math
     base = math.log((inside[""] + 1) / (outside[""] + 1))
     return {x: max(-3.0, min(3.0, (math.log((inside[x] + 1) / (outside[x] + 1)) - base) / 2))
             for x in {*inside, *outside} if x}

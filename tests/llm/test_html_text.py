@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import pytest
 
@@ -45,6 +46,19 @@ def test_odd_pages():
     assert len(html_text.main_text("<p>word</p>" * 50_000, {})) == 6 * 50_000 - 2
 
 
+@pytest.mark.parametrize("part", ["<aside>", "<script ", "<div>", "</b>", "<b class=x>", "<li>", "<p ", '<a href="', "<!-", "<nav><p>a",
+                                  "<script '", "<style/", "<b id=a><li></li>", "<i class=ad>x"])
+def test_long_broken_pages_take_no_longer_than_others(part):
+    times = []
+    for size in (100_000, 400_000):
+        page = "<article>" + part * (size // len(part)) + STORY
+        start = time.process_time()
+        html_text.main_text(page, {})
+        html_text.main_text(page + '">', {})
+        times.append(time.process_time() - start)
+    assert times[0] < 2 and times[1] < 8 * max(times[0], 0.1)
+
+
 def test_stored_pages(spark, mid_dir):
     """In these pages the article is one element, and its blocks are headings and paragraphs."""
     pages = {r.page_id: r for r in spark.read.parquet(f"{mid_dir}/pages.parquet").collect()}
