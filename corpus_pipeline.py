@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kartwheel.llm.language_id import UNKNOWN, prototypes, with_language
 from kartwheel.llm.line_dedup import without_shared_lines
@@ -16,17 +17,26 @@ from kartwheel.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language: those without any letters go. Without any labels to learn from, all stay."""
+    """Documents in a language: those without any letters go, and ``lang`` is filled in where it was null.
+
+    Without any labels to learn from, all stay.
+    """
     names, table = prototypes(docs)
     if not names:
         return docs
-    found = with_language(docs, names, table, carry=docs.columns)
-    return found.where(found.lang_pred != UNKNOWN).select(*docs.columns)
+    found = with_language(docs, names, table, carry=[F.struct("*").alias("doc")]).where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*[F.coalesce("doc.lang", "lang_pred").alias(x) if x == "lang" else F.col("doc")[x]
+                          .alias(x) for x in docs.columns])
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without the lines that at least ten sources share."""
-    return without_shared_lines(docs).select(*docs.columns)
+    """All documents, without the lines that at least ten sources share.
+
+    Sources are counted over one document of each group of near copies, or a
+    text that many of them copied would lose all its lines.
+    """
+    own = saved(without_near_duplicates(docs.select("doc_id", "source", "text"), percent=80), "without-copies")
+    return without_shared_lines(docs, found_in=own).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,8 +50,8 @@ def own_phrases(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2048 tokens."""
-    return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """The documents' pieces with their token ids, and where each goes in sequences of 2048 tokens."""
+    return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [
