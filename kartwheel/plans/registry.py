@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from kartwheel.plans import (account_jobs, catalog_jobs, command_jobs, model_jobs, order_jobs,
-                             placement_jobs, quality_jobs, reports, sales_jobs, search_jobs, shop_close, stream_jobs)
+                             placement_jobs, quality_jobs, reports, sales_jobs, search_jobs, shop_close, stream_jobs,
+                             upkeep_jobs)
 
 _MODULES = (reports, order_jobs, search_jobs, account_jobs, quality_jobs, placement_jobs,
-            command_jobs, catalog_jobs, sales_jobs, shop_close, stream_jobs, model_jobs)
+            command_jobs, catalog_jobs, sales_jobs, shop_close, upkeep_jobs, stream_jobs, model_jobs)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
