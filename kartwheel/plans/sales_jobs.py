@@ -58,7 +58,7 @@ o AS (SELECT LOWER(email) AS email, list({'products': COALESCE(products, []), 'p
       FROM shop_orders LEFT JOIN lines ON order_id = id GROUP BY 1),
 q AS (SELECT LOWER(email) AS email, list({'ts': ts, 'route': route, 'query': query} ORDER BY seq) AS requests
       FROM (SELECT DISTINCT * FROM access_log WHERE email IS NOT NULL) GROUP BY 1)
-SELECT email, COALESCE(accounts, []), COALESCE(orders, []), COALESCE(requests, [])
+SELECT email, COALESCE(accounts, []) AS accounts, COALESCE(orders, []) AS orders, COALESCE(requests, []) AS requests
 FROM a FULL JOIN o USING (email) FULL JOIN q USING (email)
 """
 
