@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kartwheel.functions.ordering import with_running_sum
 from kartwheel.operators import insights, reports
 from kartwheel.session import fresh_work_dir
 from kartwheel.sources import sinks
 from kartwheel.sources.tables import Shop
 
+DOCUMENT_ORDERS = 1000  # orders in one line of a customer's document
+
 ORDERS_TO_DELIVER_SQL = "SELECT id, email FROM shop_orders WHERE status = 'CREATED'"
 
 ORDER_HISTORY_SQL = """
@@ -140,35 +143,27 @@ def export_order_history(spark: SparkSession, tables_dir: str,
 
     The committed attempt folder below ``out_dir`` (by default a new folder
     below the checkpoint folder) holds ``orders.parquet``, which is returned,
-    and ``documents.parquet`` with ``email, orders, order_id, text``: one row
-    per order, sorted by lower-cased e-mail and order id. The texts of an
-    e-mail, joined in order-id order, are its document ``{"orders": [...]}``;
-    ``orders`` is how many there are. ``by_customer.json`` has the same as
-    text, a line per order: documents ``{"email": ..., "orders": [...]}``
-    follow each other, and one can go on in the next file. So a customer with
-    very many orders is spread over tasks and files.
+    and ``documents.json``. A line there is a document by itself: ``{"email":
+    ..., "part": 1, "parts": 1, "orders": [...]}``, with the lower-cased e-mail
+    and the orders by id. Customers with over ``DOCUMENT_ORDERS`` orders go on
+    in further parts, so no task holds all orders of a very large customer.
     """
     out_dir = out_dir or fresh_work_dir(spark, "order-history")
     if sinks.is_committed(spark, out_dir):
         return sinks.read_output(spark, out_dir, "orders")
     attempt, path = sinks.new_attempt(out_dir)
     order_history(spark, tables_dir).write.mode("errorifexists").parquet(f"{path}/orders.parquet")
-    history = spark.read.parquet(f"{path}/orders.parquet").withColumn("email", F.lower("email"))
-    ends = history.groupBy("email").agg(F.count(F.lit(1)).alias("orders"),
-                                        F.min("order_id").alias("first"), F.max("order_id").alias("last"))
-    order = F.to_json(F.struct("products", "price", "status", F.date_format(
-        "timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp")))
-    is_first = F.col("order_id") == F.col("first")
-    rest = F.concat(order, F.when(F.col("order_id") == F.col("last"), "]}").otherwise(""))
-    docs = (history.join(ends, "email")
-            .select("email", "orders", "order_id",
-                    F.concat(F.when(is_first, '{"orders":[').otherwise(","), rest).alias("text"))
-            .repartitionByRange("email", "order_id").sortWithinPartitions("email", "order_id"))
-    docs.write.mode("errorifexists").parquet(f"{path}/documents.parquet")
-    email = F.regexp_replace(F.to_json(F.struct("email")), r"\}$", ",")
-    docs.select(F.when(F.col("text").startswith("{"), F.concat(email, F.substring("text", 2, 2**31 - 1)))
-                .otherwise(F.col("text")).alias("value")) \
-        .write.mode("errorifexists").text(f"{path}/by_customer.json")
+    history = spark.read.parquet(f"{path}/orders.parquet")
+    places = with_running_sum(history.select("order_id", F.lower("email").alias("email")), ["email"],
+                              [F.col("order_id")], F.lit(1), "before", "all")
+    parts = places.select("order_id", F.col("email").alias("customer"),
+                          (F.floor(F.col("before") / DOCUMENT_ORDERS) + 1).alias("part"),
+                          F.ceil(F.col("all") / DOCUMENT_ORDERS).alias("parts"))
+    order = F.struct("order_id", F.struct("products", "price", "status", "timestamp").alias("document"))
+    (history.join(parts, "order_id").groupBy(F.col("customer").alias("email"), "part", "parts")
+     .agg(F.transform(F.array_sort(F.collect_list(order)), lambda x: x["document"]).alias("orders"))
+     .write.mode("errorifexists").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+     .json(f"{path}/documents.json"))
     sinks.commit(spark, out_dir, attempt)
     return sinks.read_output(spark, out_dir, "orders")
 

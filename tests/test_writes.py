@@ -79,32 +79,26 @@ def test_ingest_and_dedup_write_clean_tables(spark, odd_dir):
         assert sinks.read_output(spark, dedup_out, name).count() == r.kept
 
 
-def test_order_history_documents(spark, small_dir):
+def test_order_history_documents(spark, small_dir, monkeypatch):
     from kartwheel.plans import order_jobs
+    monkeypatch.setattr(order_jobs, "DOCUMENT_ORDERS", 7)  # so that the largest customers need several parts
     out = fresh_work_dir(spark, "history-export-test")
     orders = order_jobs.export_order_history(spark, small_dir, out)
-    assert_same_rows(orders.collect(), duck_rows(small_dir, order_jobs.ORDER_HISTORY_SQL))
-    parts = sinks.read_output(spark, out, "documents").orderBy("email", "order_id").collect()
-    per_email = defaultdict(list)
-    for i, email, status in duck_rows(small_dir, "SELECT id, LOWER(email), status FROM shop_orders ORDER BY id"):
-        per_email[email].append((i, status))
-    assert len(parts) == sum(map(len, per_email.values()))  # no row holds a customer's whole document
-    texts = defaultdict(str)
-    for r in parts:
-        assert r.orders == len(per_email[r.email])
-        texts[r.email] += r.text
-    docs = {email: json.loads(text) for email, text in texts.items()}
-    assert {e: [x["status"] for x in d["orders"]] for e, d in docs.items()} == {
-        e: [status for _, status in own] for e, own in per_email.items()}
-    assert all(set(x) == {"products", "price", "status", "timestamp"} for d in docs.values() for x in d["orders"])
-    folder = sinks.output_path(spark, out, "by_customer.json").removeprefix("file:")
-    text = "".join(x.read_text() for x in sorted(Path(folder).glob("part-*")))
-    found, at = [], 0
-    while at < len(text):
-        doc, at = json.JSONDecoder().raw_decode(text, at)
-        found.append(doc)
-        at += 1  # the line end
-    assert found == [{"email": e, **docs[e]} for e in sorted(docs)]
+    rows = orders.collect()
+    assert_same_rows(rows, duck_rows(small_dir, order_jobs.ORDER_HISTORY_SQL))
+    expected = defaultdict(list)
+    for r in sorted(rows, key=lambda r: r.order_id):
+        expected[r.email.lower()].append({
+            "products": [p.asDict() for p in r.products], "price": r.price, "status": r.status,
+            "timestamp": r.timestamp.isoformat(timespec="microseconds")})
+    folder = sinks.output_path(spark, out, "documents.json").removeprefix("file:")
+    documents = [json.loads(line) for x in Path(folder).glob("part-*") for line in x.read_text().splitlines()]
+    found = defaultdict(list)
+    for d in sorted(documents, key=lambda d: d["part"]):
+        assert len(d["orders"]) == 7 or d["part"] == d["parts"]
+        found[d["email"]] += d["orders"]
+    assert found == expected
+    assert len(documents) == sum(-(-len(x) // 7) for x in expected.values()) > len(expected)
 
 
 def test_calendar_buckets_ignore_session_time_zone(spark, mid_dir):
