@@ -38,6 +38,16 @@ def test_only_the_story_is_left(name):
     assert html_text.main_text(PAGES[name], {}) == TEXT
 
 
+def test_learnt_weights_leave_out_what_no_list_names(spark):
+    """Marked pages teach that a teaser isn't main text; a page without marks profits from it."""
+    teaser = "<div class='teaser'><p>Read how the town voted last night and why it matters</p></div>"
+    marked = spark.createDataFrame([(f"<body><article><div class='story'>{STORY}</div></article>{teaser}{i}</body>",)
+                                    for i in range(20)], "html string")
+    page = f"<body><div class='story'>{STORY}</div>{teaser}</body>"
+    assert html_text.main_text(page, html_text.learnt_weights(marked)) == TEXT
+    assert html_text.main_text(page, {}) != TEXT
+
+
 def test_odd_pages():
     for page in ("", "   ", "<p>", "<", "<div", "<!--", "<script>", "</p></p>", '<a href="'):
         assert html_text.main_text(page, {}) == "" or "<" in page
