@@ -28,7 +28,7 @@ def scale_conf(total_cores: int, shuffled_bytes: int) -> dict[str, str]:
     128 MB after measuring; scans read 256 MB splits; a join partition is
     split as skewed above 256 MB and five times the median. Automatic
     broadcasts stay at 64 MB, measured at run time by adaptive execution.
-    Stream state (copies within the lateness horizon, per-order status) goes
+    The numbers of requests that streams have seen go
     to the RocksDB state store, off the JVM heap; set this before a stream's
     first start, as a checkpoint keeps its store type.
     """
