@@ -29,6 +29,12 @@ def test_approx_distinct_buyers_within_bound(spark, mid_dir):
     assert close >= 0.95 * len(exact)
 
 
+def test_few_buyers_need_a_small_sketch(spark, small_dir):
+    # Only sketches kept as objects grow with their buyers; others take kilobytes for each product.
+    plan = order_jobs.approx_distinct_buyers(spark, small_dir)._jdf.queryExecution().toString()
+    assert "ObjectHashAggregate" in plan and "hll_sketch_agg" in plan
+
+
 def test_order_value_quantiles_within_rank_bound(spark, mid_dir):
     prices: dict[str, list[float]] = {}
     for status, price in _rows(f"SELECT status, price FROM '{mid_dir}/shop_orders.parquet'"):
