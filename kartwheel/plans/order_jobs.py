@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kartwheel.functions.graphs import saved
 from kartwheel.functions.ordering import with_running_sum
 from kartwheel.operators import insights, reports
 from kartwheel.session import fresh_work_dir
@@ -152,15 +153,21 @@ def export_order_history(spark: SparkSession, tables_dir: str,
     if sinks.is_committed(spark, out_dir):
         return sinks.read_output(spark, out_dir, "orders")
     attempt, path = sinks.new_attempt(out_dir)
-    order_history(spark, tables_dir).write.mode("errorifexists").parquet(f"{path}/orders.parquet")
-    history = spark.read.parquet(f"{path}/orders.parquet")
-    places = with_running_sum(history.select("order_id", F.lower("email").alias("email")), ["email"],
+    order_history(spark, tables_dir).write.mode("errorifexists").option("compression", "zstd") \
+        .parquet(f"{path}/orders.parquet")
+    history = spark.read.parquet(f"{path}/orders.parquet").withColumn("customer", F.lower("email"))
+    # Only large customers need places for their orders; the others' documents are moved once.
+    large = saved(history.groupBy("customer").agg(F.count(F.lit(1)).alias("n"))
+                  .where(F.col("n") > DOCUMENT_ORDERS).select("customer"), "large-customers")
+    in_parts = history.join(large, "customer", "left_semi")
+    places = with_running_sum(in_parts.select("order_id", "customer"), ["customer"],
                               [F.col("order_id")], F.lit(1), "before", "all")
-    parts = places.select("order_id", F.col("email").alias("customer"),
-                          (F.floor(F.col("before") / DOCUMENT_ORDERS) + 1).alias("part"),
+    parts = places.select("order_id", (F.floor(F.col("before") / DOCUMENT_ORDERS) + 1).alias("part"),
                           F.ceil(F.col("all") / DOCUMENT_ORDERS).alias("parts"))
+    whole = history.join(large, "customer", "left_anti") \
+        .withColumns({x: F.lit(1).cast("long") for x in ("part", "parts")})
     order = F.struct("order_id", F.struct("products", "price", "status", "timestamp").alias("document"))
-    (history.join(parts, "order_id").groupBy(F.col("customer").alias("email"), "part", "parts")
+    (whole.unionByName(in_parts.join(parts, "order_id")).groupBy(F.col("customer").alias("email"), "part", "parts")
      .agg(F.transform(F.array_sort(F.collect_list(order)), lambda x: x["document"]).alias("orders"))
      .write.mode("errorifexists").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .json(f"{path}/documents.json"))

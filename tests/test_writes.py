@@ -6,6 +6,7 @@ import json
 from collections import defaultdict
 from pathlib import Path
 
+from kartwheel.functions.ordering import with_running_sum
 from kartwheel.plans import account_jobs, reports
 from kartwheel.session import fresh_work_dir
 from kartwheel.sources import sinks
@@ -101,6 +102,21 @@ def test_order_history_documents(spark, small_dir, monkeypatch):
     assert len(documents) == sum(-(-len(x) // 7) for x in expected.values()) > len(expected)
 
 
+def test_only_large_customers_orders_are_placed(spark, small_dir, monkeypatch):
+    from kartwheel.plans import order_jobs
+    placed = []
+
+    def counting(df, *args):
+        placed.append(df.count())
+        return with_running_sum(df, *args)
+
+    monkeypatch.setattr(order_jobs, "DOCUMENT_ORDERS", 7)
+    monkeypatch.setattr(order_jobs, "with_running_sum", counting)
+    order_jobs.export_order_history(spark, small_dir)
+    assert placed == [duck_rows(small_dir, "SELECT SUM(n) FROM (SELECT COUNT(*) AS n FROM shop_orders "
+                                           "GROUP BY LOWER(email) HAVING n > 7)")[0][0]]
+
+
 def test_calendar_buckets_ignore_session_time_zone(spark, mid_dir):
     from kartwheel.plans import account_jobs, command_jobs, model_jobs, order_jobs
 
