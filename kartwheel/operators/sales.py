@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kartwheel.functions.graphs import saved
 from kartwheel.functions.ordering import with_running_max_before
 from kartwheel.functions.text import lower_key
 from kartwheel.functions.timeutil import utc_date
 
 DAY_MICROS = 86_400_000_000
 STRENGTH_UNIT = 1_000_000  # strengths are whole millionths
+LARGE_CUSTOMER = 10_000  # different products
+TASK_LISTS = 100_000  # lists of related products that one task takes apart
 
 
 def latest_before(events: DataFrame, earlier: DataFrame, key: str, carry: list[str]) -> DataFrame:
@@ -64,11 +67,11 @@ def related_products(bought: DataFrame, top: int = 20) -> DataFrame:
     them that hold both, in whole millionths. Ties go to the smaller id.
     """
     each = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    sides = [bought.select("order_id", F.col("product_id").alias(x)) for x in ("a", "b")]
+    # There are far more pairs than purchases, so the counts join the purchases.
+    counted = bought.select("order_id", "product_id").join(each, "product_id")
+    sides = [counted.select("order_id", F.col("product_id").alias(x), F.col("n").alias(f"n_{x}")) for x in ("a", "b")]
     together = (sides[0].join(sides[1], "order_id").where(F.col("a") < F.col("b"))
-                .groupBy("a", "b").agg(F.count(F.lit(1)).alias("both")))
-    for side in ("a", "b"):
-        together = together.join(each.select(F.col("product_id").alias(side), F.col("n").alias(f"n_{side}")), side)
+                .groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("both")))
     strength = F.floor(F.lit(STRENGTH_UNIT) * F.col("both") / (F.col("n_a") + F.col("n_b") - F.col("both")))
     pairs = together.select(strength.alias("strength"), F.explode(F.array(
         F.struct(F.col("a").alias("of"), F.col("b").alias("product_id")),
@@ -83,14 +86,27 @@ def recommendations(bought: DataFrame, related: DataFrame, top: int = 10) -> Dat
     """``email, rank, product_id, score``: what each customer may want and has not ordered yet.
 
     A product's score is the sum of its strengths to the customer's products
-    that list it as related. One row with a short list joins each purchase, so
-    a best seller's purchases can be split over tasks.
+    that list it as related. Short lists of related products are sent to their
+    customer as they are and taken apart there, as that moves far less than a
+    row for each product in them. Customers with over ``LARGE_CUSTOMER``
+    products are spread over tasks by product instead.
     """
-    owned = bought.select("email", "product_id").distinct()
-    reached = owned.join(related, "product_id").select("email", F.explode("related").alias("x"))
-    scored = (reached.select("email", "x.product_id", "x.strength", F.lit(False).alias("owned"))
-              .unionByName(owned.select("email", "product_id", F.lit(0).cast("long").alias("strength"), F.lit(True).alias("owned")))
-              .groupBy("email", "product_id").agg(F.sum("strength").alias("score"), F.max("owned").alias("owned")))
+    owned = saved(bought.select("email", "product_id").distinct(), "owned")
+    large = saved(owned.groupBy("email").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LARGE_CUSTOMER)
+                  .select("email"), "large-customers")
+    lists = owned.join(related.select("product_id", F.col("related.product_id").alias("ids"),
+                                      F.col("related.strength").cast("array<int>").alias("strengths")), "product_id", "left")
+
+    def scores(lists: DataFrame) -> DataFrame:
+        own = F.array(F.struct(F.col("product_id").alias("ids"), F.lit(None).cast("int").alias("strengths")))
+        reached = F.concat(own, F.coalesce(F.arrays_zip("ids", "strengths"), F.array().cast("array<struct<ids:bigint,strengths:int>>")))
+        return (lists.select("email", F.explode(reached).alias("x")).groupBy("email", F.col("x.ids").alias("product_id"))
+                .agg(F.sum("x.strengths").alias("score"), F.max(F.col("x.strengths").isNull()).alias("owned")))
+
+    # Lists grow twentyfold when taken apart, so tasks are sized by their number and not by bytes.
+    tasks = owned.count() // TASK_LISTS + 1
+    scored = scores(lists.join(large, "email", "left_anti").repartition(tasks, "email")) \
+        .unionByName(scores(lists.join(large, "email", "left_semi")))
     order = Window.partitionBy("email").orderBy(F.desc("score"), "product_id")
     return (scored.where(~F.col("owned")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
             .select("email", "rank", "product_id", "score"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kartwheel.functions.graphs import saved
 from kartwheel.operators import accounts as acc
 from kartwheel.operators import orders as ops
 from kartwheel.operators import reports, sales
 from kartwheel.operators.customer_export import as_json, customer_documents
 from kartwheel.operators.insights import decoded_searches
-from kartwheel.session import checkpointed, fresh_work_dir
+from kartwheel.session import fresh_work_dir
 from kartwheel.sources import sinks
 from kartwheel.sources.tables import Accounts, Shop, read_log
 
@@ -76,7 +77,7 @@ def search_sales_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten products for each customer, from what is ordered together."""
     shop = Shop.load(spark, tables_dir)
-    bought = sales.purchases(shop.lines, shop.orders, shop.product).transform(checkpointed)
+    bought = sales.purchases(shop.lines, shop.orders, shop.product).transform(saved, "purchases")
     return sales.recommendations(bought, sales.related_products(bought))
 
 
