@@ -105,7 +105,7 @@ def sales_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_customer_data(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write what is held on each customer, as a table and as a JSON document per line; returns the table.
+    """Write what is held on each customer, as a table and as a JSON document per line (gzip); returns the table.
 
     A new export replaces the last one below ``out_dir`` only when it is complete.
     """
@@ -115,9 +115,9 @@ def export_customer_data(spark: SparkSession, tables_dir: str, out_dir: str) ->
         reports.order_history(shop.orders, shop.lines, shop.product, shop.product_category, shop.category),
         read_log(spark, tables_dir, "access_log"))
     version, path = sinks.new_attempt(out_dir)
-    documents.write.mode("errorifexists").parquet(f"{path}/customers.parquet")
+    documents.write.mode("errorifexists").option("compression", "zstd").parquet(f"{path}/customers.parquet")
     written = spark.read.parquet(f"{path}/customers.parquet")
-    as_json(written).write.mode("errorifexists").text(f"{path}/customers.json")
+    as_json(written).write.mode("errorifexists").option("compression", "gzip").text(f"{path}/customers.json")
     sinks.publish(spark, out_dir, version)
     return written
 
