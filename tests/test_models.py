@@ -67,6 +67,23 @@ def test_near_duplicate_groups_match_brute_force(spark, mid_dir):
     assert {frozenset(g) for g in got.values()} == expected
 
 
+def test_names_that_share_a_word_meet_on_more_than_that_word(spark):
+    # Made-up sets: 0 to 5 stand for a word that all 1,000 names hold, the rest differs.
+    own = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: (
+        F.pmod(F.xxhash64("id", i), F.lit(100)) + 100 * i + 6).cast("int"))
+    sets = spark.range(1000).select(
+        F.col("id").alias("node"), F.concat(F.array(*map(F.lit, range(6))), own).alias("set"),
+        F.lit(14).alias("n"), F.lit(5).alias("spare"))
+    starts = sets.select("*", F.posexplode(F.slice("set", 1, 6)).alias("at", "number"))
+    groups = cleanup._meetings(starts).groupBy("number", "second").count()
+    assert groups.agg(F.max("count")).first()[0] < 50
+
+
+def test_short_names_of_one_repeated_letter_are_near_copies(spark):
+    product = spark.createDataFrame([(1, "aaa"), (2, "AAAA"), (3, "aaaaa"), (4, "bbb"), (5, "aab")], "id long, name string")
+    assert {r.id for r in cleanup.near_duplicate_groups(product).collect()} == {1, 2, 3}
+
+
 def test_forecast_matches_formula(spark, mid_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
