@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kartwheel.llm.near_copies import near_copies
 from kartwheel.llm.work import saved
 from kartwheel.sources.tables import table_path
 
@@ -56,6 +57,27 @@ def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) ->
     return counted.where(sure).select("line").union(exact.select("line"))
 
 
+def without_copies(docs: DataFrame, site: str = "source", min_sites: int = 10, percent: int = 80) -> DataFrame:
+    """``site, text``: what is needed of ``docs`` to count the sites of lines without near copies.
+
+    Of each group of texts that share at least ``percent`` % of their shingles,
+    only the one with the smallest ``doc_id`` stays. Leaving copies out never
+    adds a site to a line, so texts without any line on ``min_sites`` sites are
+    left out from the start.
+    """
+    key = F.xxhash64("text").alias("key")
+    common = saved(shared_lines(docs, site, min_sites), "common")
+    holders = saved(docs.select(key, _marks(F.col("text")).alias("marks"))
+                    .select("key", F.explode_outer("marks").alias("line"))
+                    .join(common, "line", "left_semi").select("key").distinct(), "holders")
+    rows = docs.select("doc_id", site, "text", key).join(holders, "key", "left_semi")
+    groups = near_copies(rows.select("key", "text"), percent)
+    first = (rows.select("doc_id", site, "key").join(groups, "key", "left")
+             .groupBy("component", F.when(F.col("component").isNull(), F.col("key")).alias("alone"))
+             .agg(F.min(F.struct("doc_id", "key", site)).alias("row")).select("row.*"))
+    return rows.select("key", "text").dropDuplicates(["key"]).join(first, "key").select(site, "text")
+
+
 def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10,
                          found_in: DataFrame | None = None) -> DataFrame:
     """``docs`` with shared lines cut out of ``text``, and ``n_lines`` and ``n_removed`` of each.
