@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kartwheel.llm.language_id import UNKNOWN, prototypes, with_language
-from kartwheel.llm.line_dedup import without_copies, without_shared_lines
+from kartwheel.llm.line_dedup import shared_lines_without_copies, without_shared_lines
 from kartwheel.llm.near_dedup import without_near_duplicates
 from kartwheel.llm.packing import packed
 from kartwheel.llm.phrase_dedup import without_repeated_phrases
@@ -35,8 +35,7 @@ def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     Sources are counted over one document of each group of near copies, or a
     text that many of them copied would lose all its lines.
     """
-    own = saved(without_copies(docs, percent=80), "without-copies")
-    return without_shared_lines(docs, found_in=own).select(*docs.columns)
+    return without_shared_lines(docs, shared=shared_lines_without_copies(docs, percent=80)).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

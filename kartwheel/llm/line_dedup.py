@@ -3,8 +3,8 @@
 Each line's sites are counted with a HyperLogLog sketch; sketches of parts of
 the data merge in the aggregation. Only lines whose estimate lies near the
 threshold are counted exactly. A text that many sites have copied consists of
-such lines, too. To keep it, find the lines in a corpus without copies and cut
-them from the whole one.
+such lines, too. To keep it, count sites without copies and cut the lines found
+so from the whole corpus.
 """
 
 from __future__ import annotations
@@ -39,15 +39,9 @@ def _marks(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.transform(_lines(text), _mark)), F.xxhash64(F.lit("")))
 
 
-def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
-    """``line``: hashes of the lines on at least ``min_sites`` different sites.
-
-    Reads ``text`` and the column ``site``; rows without a site count for none.
-    """
-    rows = (docs.where(F.col("text").isNotNull()).select(
-        F.col(site).cast("string").alias("site"), _marks(F.col("text")).alias("marks"))
-            .select("site", F.explode_outer("marks").alias("line"))
-            .where(F.col("line").isNotNull() & F.col("site").isNotNull()))
+def _on_many_sites(rows: DataFrame, min_sites: int) -> DataFrame:
+    """``line``: those of ``rows`` (``site, line``) on at least ``min_sites`` different sites."""
+    rows = rows.where(F.col("line").isNotNull() & F.col("site").isNotNull())
     counted = saved(rows.groupBy("line").agg(
         F.count(F.lit(1)).alias("n"), F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
         .where((F.col("n") >= min_sites) & (F.col("sites") >= min_sites * (1 - MARGIN))), "lines")
@@ -57,37 +51,55 @@ def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) ->
     return counted.where(sure).select("line").union(exact.select("line"))
 
 
-def without_copies(docs: DataFrame, site: str = "source", min_sites: int = 10, percent: int = 80) -> DataFrame:
-    """``site, text``: what is needed of ``docs`` to count the sites of lines without near copies.
+def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
+    """``line``: hashes of the lines on at least ``min_sites`` different sites.
+
+    Reads ``text`` and the column ``site``; rows without a site count for none.
+    """
+    return _on_many_sites(docs.where(F.col("text").isNotNull()).select(
+        F.col(site).cast("string").alias("site"), _marks(F.col("text")).alias("marks"))
+        .select("site", F.explode_outer("marks").alias("line")), min_sites)
+
+
+def shared_lines_without_copies(docs: DataFrame, site: str = "source", min_sites: int = 10,
+                                percent: int = 80) -> DataFrame:
+    """``line``: hashes of the lines on at least ``min_sites`` different sites, near copies left out.
 
     Of each group of texts that share at least ``percent`` % of their shingles,
-    only the one with the smallest ``doc_id`` stays. Leaving copies out never
-    adds a site to a line, so texts without any line on ``min_sites`` sites are
-    left out from the start.
+    only the one with the smallest ``doc_id`` counts. Leaving copies out never
+    adds a site to a line, so only lines on ``min_sites`` sites and the texts
+    that hold them are looked at. Those texts are moved once, to be compared;
+    sites are counted over the hashes of their lines.
     """
-    key = F.xxhash64("text").alias("key")
     common = saved(shared_lines(docs, site, min_sites), "common")
-    holders = saved(docs.select(key, _marks(F.col("text")).alias("marks"))
-                    .select("key", F.explode_outer("marks").alias("line"))
-                    .join(common, "line", "left_semi").select("key").distinct(), "holders")
-    rows = docs.select("doc_id", site, "text", key).join(holders, "key", "left_semi")
-    groups = near_copies(rows.select("key", "text"), percent)
-    first = (rows.select("doc_id", site, "key").join(groups, "key", "left")
+    key = F.xxhash64("text").alias("key")
+    held = saved(docs.select("doc_id", F.col(site).cast("string").alias("site"), key,
+                             _marks(F.col("text")).alias("marks"))
+                 .select("doc_id", "site", "key", F.explode_outer("marks").alias("line"))
+                 .join(common, "line", "left_semi"), "held")
+    texts = saved(docs.select(key, "text").join(held.select("key").distinct(), "key", "left_semi")
+                  .dropDuplicates(["key"]), "holders")
+    groups = near_copies(texts, percent)
+    first = (held.groupBy("key").agg(F.min(F.struct("doc_id", "key", "site")).alias("row"))
+             .join(groups, "key", "left")
              .groupBy("component", F.when(F.col("component").isNull(), F.col("key")).alias("alone"))
-             .agg(F.min(F.struct("doc_id", "key", site)).alias("row")).select("row.*"))
-    return rows.select("key", "text").dropDuplicates(["key"]).join(first, "key").select(site, "text")
+             .agg(F.min("row").alias("row")).select("row.key", "row.site"))
+    return _on_many_sites(held.select("key", "line").distinct().join(first, "key").select("site", "line"), min_sites)
 
 
 def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10,
-                         found_in: DataFrame | None = None) -> DataFrame:
+                         found_in: DataFrame | None = None, shared: DataFrame | None = None) -> DataFrame:
     """``docs`` with shared lines cut out of ``text``, and ``n_lines`` and ``n_removed`` of each.
 
     All rows, the order of lines and all other columns stay; a null text stays
     null and has no lines. Empty lines are never removed. Existing columns
     named ``n_lines`` or ``n_removed`` are replaced. The lines are those shared
-    in ``docs``, or in ``found_in`` if given.
+    in ``docs``, or in ``found_in`` if given, or those of ``shared`` (``line``)
+    if they are known already.
     """
-    shared = saved(shared_lines(docs if found_in is None else found_in, site, min_sites), "shared")
+    if shared is None:
+        shared = shared_lines(docs if found_in is None else found_in, site, min_sites)
+    shared = saved(shared, "shared")
     key = F.xxhash64("text")
     found = (docs.select(key.alias("key"), _marks(F.col("text")).alias("marks"))
              .select("key", F.explode_outer("marks").alias("line"))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
+import sys
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from kartwheel.llm import line_dedup
 from kartwheel.llm.near_copies import near_copies
 
 
@@ -68,3 +71,26 @@ def test_line_stage_keeps_copied_texts_without_python_on_executors(spark, monkey
     assert "Arrow" not in plan and "Python" not in plan
     assert {r.doc_id: r.text for r in out.collect()} == {
         i: text.removesuffix("\nAll rights reserved") for i, _, text in rows}
+
+
+def test_line_stage_moves_texts_three_times_at_most(spark, monkeypatch):
+    """To find copies, to compare them, and to cut lines; without broadcasts, as with many documents."""
+    moved = []
+
+    def noted(df, purpose, save=line_dedup.saved):
+        plan = df._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        moved.extend([purpose] * len(re.findall(r"\) Exchange\nInput.*\b(?:text|row)#", plan)))
+        return save(df, purpose)
+    for module in (corpus_pipeline, line_dedup, sys.modules[near_copies.__module__]):
+        monkeypatch.setattr(module, "saved", noted, raising=False)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame([(i, f"s{i}", f"text {i}\nAll rights reserved") for i in range(12)],
+                                     "doc_id long, source string, text string")
+        out = noted(corpus_pipeline.own_lines(spark, docs, ""), "result")
+        assert {r.text for r in out.collect()} == {f"text {i}" for i in range(12)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert 0 < len(moved) <= 3, moved
